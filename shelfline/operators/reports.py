@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.model import MONEY_SUM
 from shelfline.functions.columns import (
     days_between,
     exact_count,
@@ -242,38 +243,64 @@ def financial_summary(t: Tables) -> DataFrame:
 
 
 def daily_activity(t: Tables, as_of: dt.date | str | Column) -> DataFrame:
-    """One-row dashboard. Each table is scanned once; the five one-row aggregates are joined."""
+    """One-row dashboard of the day.
+
+    Each table is scanned once and projected to the dashboard's columns (zeros or nulls
+    where a table does not contribute); the union feeds one global aggregate, so there is
+    no join and the partial aggregation runs in the scan tasks.
+    """
     day = _date(as_of)
-    loans = t["loans"].agg(
-        F.count_if(F.col("loan_date") == day).alias("books_issued_today"),
-        F.count_if(F.col("return_date") == day).alias("books_returned_today"),
-        F.count_if(status_is("status", "Active")).alias("currently_active_loans"),
-        F.count_if(status_is("status", "Overdue")).alias("total_overdue"),
-    )
-    members = t["members"].agg(F.count_if(status_is("membership_status", "Active")).alias("active_members"))
-    books = t["books"].agg(F.sum(F.col("available_copies").cast("long")).alias("total_available_books"))
-    reservations = t["reservations"].agg(F.count_if(status_is("status", "Pending")).alias("pending_reservations"))
-    fines = t["fines"].agg(
-        F.coalesce(
-            F.sum(F.when(status_is("payment_status", "Unpaid"), money_sum("fine_amount"))), zero_money()
-        ).alias("total_unpaid_fines")
-    )
-    # Each side is a single-row global aggregate, so these products stay one row.
-    return (
-        loans.crossJoin(members)
-        .crossJoin(books)
-        .crossJoin(reservations)
-        .crossJoin(fines)
-        .select(
-            F.col("books_issued_today").cast("long"),
-            F.col("books_returned_today").cast("long"),
-            F.col("currently_active_loans").cast("long"),
-            F.col("total_overdue").cast("long"),
-            F.col("active_members").cast("long"),
-            F.col("total_available_books").cast("long"),
-            F.col("pending_reservations").cast("long"),
-            money_sum("total_unpaid_fines").alias("total_unpaid_fines"),
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    columns = {
+        "issued": F.lit(0),
+        "returned": F.lit(0),
+        "active": F.lit(0),
+        "overdue": F.lit(0),
+        "members": F.lit(0),
+        "shelf": F.lit(None).cast("long"),
+        "pending": F.lit(0),
+        "unpaid": F.lit(None).cast(MONEY_SUM),
+    }
+
+    def part(df: DataFrame, **values: Column) -> DataFrame:
+        return df.select(*[values.get(name, default).alias(name) for name, default in columns.items()])
+
+    rows = (
+        part(
+            t["loans"],
+            issued=flag(F.col("loan_date") == day),
+            returned=flag(F.col("return_date") == day),
+            active=flag(status_is("status", "Active")),
+            overdue=flag(status_is("status", "Overdue")),
         )
+        .unionByName(part(t["members"], members=flag(status_is("membership_status", "Active"))))
+        .unionByName(part(t["books"], shelf=F.col("available_copies").cast("long")))
+        .unionByName(part(t["reservations"], pending=flag(status_is("status", "Pending"))))
+        .unionByName(
+            part(t["fines"], unpaid=F.when(status_is("payment_status", "Unpaid"), money_sum("fine_amount")))
+        )
+    )
+    return rows.agg(
+        F.sum("issued").cast("long").alias("books_issued_today"),
+        F.sum("returned").cast("long").alias("books_returned_today"),
+        F.sum("active").cast("long").alias("currently_active_loans"),
+        F.sum("overdue").cast("long").alias("total_overdue"),
+        F.sum("members").cast("long").alias("active_members"),
+        F.sum("shelf").cast("long").alias("total_available_books"),
+        F.sum("pending").cast("long").alias("pending_reservations"),
+        money_sum(F.coalesce(F.sum("unpaid"), zero_money())).alias("total_unpaid_fines"),
+    ).select(
+        F.coalesce("books_issued_today", F.lit(0)).cast("long").alias("books_issued_today"),
+        F.coalesce("books_returned_today", F.lit(0)).cast("long").alias("books_returned_today"),
+        F.coalesce("currently_active_loans", F.lit(0)).cast("long").alias("currently_active_loans"),
+        F.coalesce("total_overdue", F.lit(0)).cast("long").alias("total_overdue"),
+        F.coalesce("active_members", F.lit(0)).cast("long").alias("active_members"),
+        "total_available_books",
+        F.coalesce("pending_reservations", F.lit(0)).cast("long").alias("pending_reservations"),
+        "total_unpaid_fines",
     )
 
 
