@@ -61,8 +61,8 @@ def days_between(end: str | Column, start: str | Column) -> Column:
 
 
 def utc_date(ts: str | Column) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), col(ts)))
+    """Calendar date of an instant in UTC, whatever the session time zone (epoch days, floored)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
 def money(c: str | Column) -> Column:
