@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import desk
+from shelfline.operators import cascade, circulation, desk
 from shelfline.plans.common import open_tables
 from shelfline.session import new_run_dir
 from shelfline.sources.snapshot import PARTITION_COLUMNS, SORT_COLUMNS, read_written, write_table
@@ -53,3 +53,49 @@ def retire_staff(spark: SparkSession, folder: str, out: str | None = None) -> Da
     _write(out, "staff", result.staff)
     _write(out, "loans", result.loans)
     return read_written(spark, f"{out}/answers.parquet")
+
+
+def issue_books(spark: SparkSession, folder: str, loan_days: int = circulation.LOAN_DAYS, out: str | None = None) -> DataFrame:
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "issue_books")
+    result = circulation.issue_books(t["desk_requests"], t["books"], t["members"], t["staff"], t["loans"], loan_days)
+    write_table(result.answers, f"{out}/answers.parquet")
+    answers = read_written(spark, f"{out}/answers.parquet")
+    _write(out, "loans", t["loans"].unionByName(result.new_loans))
+    _write(out, "books", result.books)
+    write_table(result.refused, f"{out}/rejected.parquet")
+    return answers
+
+
+def return_books(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "return_books")
+    result = circulation.return_books(t["desk_requests"], t["loans"], t["books"])
+    write_table(result.answers, f"{out}/answers.parquet")
+    _write(out, "loans", result.loans)
+    _write(out, "books", result.books)
+    write_table(result.rejected, f"{out}/rejected.parquet")
+    return read_written(spark, f"{out}/answers.parquet")
+
+
+def _cascade(spark: SparkSession, out: str, result: cascade.CascadeResult) -> DataFrame:
+    write_table(result.answers, f"{out}/answers.parquet")
+    for name, df in result.tables.items():
+        _write(out, name, df)
+    return read_written(spark, f"{out}/answers.parquet")
+
+
+def delete_books(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "delete_books")
+    return _cascade(
+        spark, out, cascade.delete_books(t["desk_requests"], t["books"], t["loans"], t["fines"], t["reservations"])
+    )
+
+
+def delete_members(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "delete_members")
+    return _cascade(
+        spark, out, cascade.delete_members(t["desk_requests"], t["members"], t["loans"], t["fines"], t["reservations"])
+    )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import desk, transitions
+from shelfline.operators import cascade, circulation, desk, transitions
 from shelfline.plans import desk as desk_jobs
 from shelfline.plans import rules as rule_jobs
 from shelfline.sources.tables import read_table
@@ -17,6 +17,10 @@ CASES = {
     "settle_fines": (desk_jobs.settle_fines, desk.SETTLE_FINES_SQL),
     "reserve_books": (desk_jobs.reserve_books, desk.RESERVE_BOOKS_SQL),
     "retire_staff": (desk_jobs.retire_staff, desk.RETIRE_STAFF_SQL),
+    "issue_books": (desk_jobs.issue_books, circulation.ISSUE_BOOKS_SQL),
+    "return_books": (desk_jobs.return_books, circulation.RETURN_BOOKS_SQL),
+    "delete_books": (desk_jobs.delete_books, cascade.DELETE_BOOKS_SQL),
+    "delete_members": (desk_jobs.delete_members, cascade.DELETE_MEMBERS_SQL),
 }
 
 
@@ -79,3 +83,40 @@ def test_retire_staff_keeps_every_loan(spark):
     gone = [r.staff_id for r in result.answers.where(F.col("outcome") == "deleted").collect()]
     assert result.loans.where(F.col("staff_id").isin(gone)).count() == 0
     assert result.staff.where(F.col("staff_id").isin(gone)).count() == 0
+
+
+def _tables(spark, folder, *names):
+    return [read_table(spark, folder, n) for n in names]
+
+
+def test_issue_lowers_stock_by_granted_count(spark):
+    folder = scale_dir("odd")
+    desk_requests, books, members, staff, loans = _tables(
+        spark, folder, "desk_requests", "books", "members", "staff", "loans"
+    )
+    result = circulation.issue_books(desk_requests, books, members, staff, loans)
+    granted = {r.book_id: r.n for r in result.new_loans.groupBy("book_id").agg(F.count("*").alias("n")).collect()}
+    before = {r.book_id: r.available_copies for r in books.collect()}
+    after = {r.book_id: r.available_copies for r in result.books.collect()}
+    for book, n in granted.items():
+        assert n <= max(before[book] or 0, 0)
+        assert after[book] == before[book] - n
+    assert result.new_loans.select("loan_id").distinct().count() == result.new_loans.count()
+    assert result.new_loans.join(loans, "loan_id", "left_semi").count() == 0
+
+
+def test_cascades_leave_no_orphans(spark):
+    folder = scale_dir("odd")
+    requests, books, members, loans, fines, reservations = _tables(
+        spark, folder, "desk_requests", "books", "members", "loans", "fines", "reservations"
+    )
+    by_book = cascade.delete_books(requests, books, loans, fines, reservations).tables
+    deleted = by_book["books"].select("book_id")
+    gone = books.join(deleted, "book_id", "left_anti")
+    assert by_book["loans"].join(gone, "book_id", "left_semi").count() == 0
+    assert by_book["reservations"].join(gone, "book_id", "left_semi").count() == 0
+    assert by_book["fines"].join(loans.join(gone, "book_id", "left_semi"), "loan_id", "left_semi").count() == 0
+    by_member = cascade.delete_members(requests, members, loans, fines, reservations).tables
+    left = members.join(by_member["members"].select("member_id"), "member_id", "left_anti")
+    assert by_member["loans"].join(left, "member_id", "left_semi").count() == 0
+    assert by_member["fines"].join(left, "member_id", "left_semi").count() == 0
