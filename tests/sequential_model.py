@@ -20,7 +20,8 @@ def _canon(status):
 
 def apply_updates(loans, books, fines, changes, order_key=lambda c: c["seq"], late=False):
     """loans: {loan_id: row}; books: {book_id: row}; fines: set of fined loan ids;
-    changes: list of dicts. Returns {seq: (loan_id, accepted, status_after, restocked, fine_amount)}."""
+    changes: list of dicts. With ``late``, a change whose seq is not above the largest seq
+    taken before it for its loan (accepted or not) is refused. Returns {seq: (loan_id, accepted, status_after, restocked, fine_amount)}."""
     loans = {k: dict(v) for k, v in loans.items()}
     avail = {k: v["available_copies"] for k, v in books.items()}
     total = {k: v["total_copies"] for k, v in books.items()}
@@ -40,6 +41,8 @@ def apply_updates(loans, books, fines, changes, order_key=lambda c: c["seq"], la
         ok = True
         if late and c["seq"] <= last_seq.get(lid, -(2**63)):
             ok = False
+        if late:
+            last_seq[lid] = max(last_seq.get(lid, -(2**63)), c["seq"])
         for f in ("book_id", "member_id", "loan_date"):
             if c[f] != cur[f]:
                 ok = False
@@ -83,7 +86,5 @@ def apply_updates(loans, books, fines, changes, order_key=lambda c: c["seq"], la
         cur = dict(c)
         cur["status"] = new
         loans[lid] = {k: cur[k] for k in ("book_id", "member_id", "loan_date", "status")}
-        if late:
-            last_seq[lid] = c["seq"]
         out[c["seq"]] = (lid, True, new, restock, fine)
     return out, avail
