@@ -113,17 +113,21 @@ class ReturnResult:
     loans: DataFrame
     books: DataFrame
     rejected: DataFrame  # table_name, request_id, reasons
-    restocks: DataFrame  # accepted restocking returns: request_id, loan_id, book_id, day, requested_at
+    restocks: DataFrame  # accepted restocking returns: request_id, loan_id, book_id, day, requested_at, copy_number
 
 
-def return_books(desk_requests: DataFrame, loans: DataFrame, books: DataFrame) -> ReturnResult:
+def return_books(
+    desk_requests: DataFrame, loans: DataFrame, books: DataFrame, holds: DataFrame | None = None
+) -> ReturnResult:
     """Process return requests; a copy goes back to the shelf while the book has room.
 
     Per loan only the first request that passes the id checks can return it; later ones
     are 'already returned' if it did, or hit the same full shelf if it did not (the
     counter only grows here, so a full shelf stays full). Per book, restocking returns
     are numbered in order and pass while the number is within ``total - available``;
-    null counters never block.
+    null counters never block. ``holds`` (book_id, holds) counts copies that go to waiting
+    reservations instead of the shelf: a book's first ``holds`` restocking returns never
+    touch its counter, so its allowance grows by that many.
     """
     req = requests_of(desk_requests, "return")
     stored = loans.select(
@@ -153,12 +157,20 @@ def return_books(desk_requests: DataFrame, loans: DataFrame, books: DataFrame) -
         F.col("book_id").alias("__book_id"), F.col("available_copies").alias("a"), F.col("total_copies").alias("t")
     )
     restocking = candidates.where(F.col("__restocks")).join(counters, "__book_id", "left")
+    if holds is not None:
+        restocking = restocking.join(
+            holds.select(F.col("book_id").alias("__book_id"), F.col("holds").alias("__holds")), "__book_id", "left"
+        )
+    else:
+        restocking = restocking.withColumn("__holds", F.lit(0))
     ranked = rank_within(
         restocking, ["__book_id"], ["requested_at", "__first_id"], day_bucket("day"), name="__rank"
     )
-    room = F.greatest(F.col("t") - F.col("a"), F.lit(0))
+    room = F.when(F.col("t").isNotNull() & F.col("a").isNotNull(), F.greatest(F.col("t") - F.col("a"), F.lit(0))) + F.coalesce(
+        F.col("__holds"), F.lit(0)
+    )
     fits = F.coalesce(F.col("__rank") <= room, F.lit(True))
-    verdict = ranked.select("loan_id", fits.alias("__fits"))
+    verdict = ranked.select("loan_id", fits.alias("__fits"), "__rank")
     outcome = candidates.join(verdict, "loan_id", "left").select(
         "loan_id",
         "__first_id",
@@ -167,8 +179,9 @@ def return_books(desk_requests: DataFrame, loans: DataFrame, books: DataFrame) -
         "day",
         "requested_at",
         "__book_id",
+        "__rank",
     )
-    answered = c.join(outcome.drop("day", "requested_at", "__book_id"), "loan_id", "left")
+    answered = c.join(outcome.drop("day", "requested_at", "__book_id", "__rank"), "loan_id", "left")
     is_first = F.col("request_id") == F.col("__first_id")
     reason = (
         F.when(F.col("__static").isNotNull(), F.col("__static"))
@@ -195,9 +208,19 @@ def return_books(desk_requests: DataFrame, loans: DataFrame, books: DataFrame) -
         ]
     )
     restocks = done.where(F.col("__restocks")).select(
-        F.col("__first_id").alias("request_id"), "loan_id", F.col("__book_id").alias("book_id"), "day", "requested_at"
+        F.col("__first_id").alias("request_id"),
+        "loan_id",
+        F.col("__book_id").alias("book_id"),
+        "day",
+        "requested_at",
+        F.col("__rank").alias("copy_number"),
     )
-    back = restocks.groupBy("book_id").agg(F.count(F.lit(1)).cast("int").alias("__back"))
+    shelved = restocks
+    if holds is not None:
+        shelved = restocks.join(holds, "book_id", "left").where(
+            F.col("copy_number") > F.coalesce(F.col("holds"), F.lit(0))
+        )
+    back = shelved.groupBy("book_id").agg(F.count(F.lit(1)).cast("int").alias("__back"))
     new_books = books.join(back, "book_id", "left").select(
         *[
             (F.col(x) + F.coalesce(F.col("__back"), F.lit(0))).alias(x) if x == "available_copies" else F.col(x)
@@ -254,7 +277,8 @@ WITH req AS (
 ), restocking AS (
     SELECT f.loan_id, f.request_id,
            coalesce(row_number() OVER (PARTITION BY f.book_id ORDER BY f.requested_at, f.request_id)
-                    <= greatest(b.total_copies - b.available_copies, 0), true) AS fits
+                    <= CASE WHEN b.total_copies IS NOT NULL AND b.available_copies IS NOT NULL
+                            THEN greatest(b.total_copies - b.available_copies, 0) END, true) AS fits
     FROM firsts f LEFT JOIN books b ON b.book_id = f.book_id
     WHERE f.status IS NOT NULL AND lower(f.status) <> 'returned'
 ), outcome AS (
@@ -270,3 +294,54 @@ WITH req AS (
 SELECT request_id, loan_id, reason IS NULL AS accepted, reason, reason IS NULL AND restocks AS restocked
 FROM answered
 """
+
+
+@dataclass
+class FulfilResult:
+    routes: DataFrame  # request_id, loan_id, book_id, copy_number, reservation_id, member_id, outcome
+    returns: ReturnResult
+    reservations: DataFrame
+
+
+def fulfil_reservations(
+    desk_requests: DataFrame, reservations: DataFrame, loans: DataFrame, books: DataFrame
+) -> FulfilResult:
+    """Replay the day's returns, handing each returned copy to the oldest Pending reservation.
+
+    A book's Pending reservations are numbered oldest first (date, then id); its returned
+    copies are numbered in request order. Copy k goes to reservation k while there are
+    reservations, which is an equi-join on (book, number); the remaining copies go to the
+    shelf under the stock rule. Handed-over reservations become Fulfilled.
+    """
+    pending = reservations.where(status_is("status", "Pending")).select(
+        "reservation_id", "book_id", "member_id", "reservation_date"
+    )
+    queue = rank_within(
+        pending, ["book_id"], ["reservation_date", "reservation_id"], day_bucket("reservation_date"), name="position"
+    )
+    holds = queue.groupBy("book_id").agg(F.count(F.lit(1)).alias("holds"))
+    returns = return_books(desk_requests, loans, books, holds)
+    routed = returns.restocks.join(
+        queue.select("book_id", F.col("position").alias("copy_number"), "reservation_id", "member_id"),
+        ["book_id", "copy_number"],
+        "left",
+    )
+    routes = routed.select(
+        "request_id",
+        "loan_id",
+        "book_id",
+        F.col("copy_number").cast("long"),
+        "reservation_id",
+        "member_id",
+        F.when(F.col("reservation_id").isNotNull(), F.lit("to reservation")).otherwise(F.lit("to shelf")).alias(
+            "outcome"
+        ),
+    )
+    fulfilled = routed.where(F.col("reservation_id").isNotNull()).select("reservation_id", F.lit(True).alias("__done"))
+    new_reservations = reservations.join(fulfilled, "reservation_id", "left").select(
+        *[
+            F.when(F.col("__done"), F.lit("Fulfilled")).otherwise(F.col(x)).alias(x) if x == "status" else F.col(x)
+            for x in _columns("reservations")
+        ]
+    )
+    return FulfilResult(routes, returns, new_reservations)

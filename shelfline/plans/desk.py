@@ -99,3 +99,18 @@ def delete_members(spark: SparkSession, folder: str, out: str | None = None) ->
     return _cascade(
         spark, out, cascade.delete_members(t["desk_requests"], t["members"], t["loans"], t["fines"], t["reservations"])
     )
+
+
+def fulfil_reservations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Where each returned copy went: to a waiting reservation or to the shelf."""
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "fulfil_reservations")
+    result = circulation.fulfil_reservations(t["desk_requests"], t["reservations"], t["loans"], t["books"])
+    write_table(result.routes, f"{out}/routes.parquet")
+    routes = read_written(spark, f"{out}/routes.parquet")
+    write_table(result.returns.answers, f"{out}/answers.parquet")
+    _write(out, "loans", result.returns.loans)
+    _write(out, "books", result.returns.books)
+    _write(out, "reservations", result.reservations)
+    write_table(result.returns.rejected, f"{out}/rejected.parquet")
+    return routes
