@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import canonical_status, folded
-from shelfline.model import EMAIL_PATTERN, MEMBER_STATUSES, MSG_INVALID_EMAIL, TEXT_LIMITS
+from shelfline.functions.ordering import previous_within, sum_before, width_bucket
+from shelfline.model import EMAIL_PATTERN, MEMBER_STATUSES, MSG_INVALID_EMAIL, SCHEMAS, TEXT_LIMITS
 from shelfline.operators.integrity import apply_defaults, distinct_changes, id_base
+from shelfline.operators.transitions import NEVER, SEQ_BUCKET, audit_member_status
 
 REQUIRED = ("first_name", "last_name", "email", "membership_date")
 
@@ -127,3 +129,115 @@ SELECT seq, len(reasons) = 0 AS accepted,
        reasons
 FROM judged
 """
+
+
+# --- checked updates -------------------------------------------------------------------
+
+UPDATE_COLUMNS = ("first_name", "last_name", "email", "phone", "address", "membership_date", "membership_status")
+
+
+@dataclass
+class UpdateResult:
+    answers: DataFrame  # seq, member_id, accepted, reasons
+    members: DataFrame
+    audit: DataFrame  # new audit rows
+    rejected: DataFrame  # table_name, seq, reasons
+
+
+def _email_clashes(rows: DataFrame, members: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``seq`` of the rows whose email another member holds just before that row.
+
+    Holding is counted with events on the folded email: a member's stored email holds
+    from the start; an accepted update at ``seq`` releases the member's previous email and
+    takes the new one. The holders of an email just before ``seq`` are the sum of its
+    earlier events (:func:`~shelfline.functions.ordering.sum_before`); the row's own member
+    is taken out with the same sum per (member, email).
+    """
+    stored = members.select(
+        "member_id", F.lit(NEVER).cast("long").alias("seq"), folded("email").alias("key")
+    ).where(F.col("key").isNotNull())
+    images = stored.unionByName(accepted.select("member_id", "seq", folded("email").alias("key")))
+    walked = previous_within(images, ["member_id"], "seq", width_bucket("seq", SEQ_BUCKET), ["key"])
+    events = walked.select("member_id", "seq", "key", F.lit(1).alias("delta")).where(F.col("key").isNotNull())
+    events = events.unionByName(
+        walked.where(F.col("prev_key").isNotNull()).select(
+            "member_id", "seq", F.col("prev_key").alias("key"), F.lit(-1).alias("delta")
+        )
+    )
+    points = rows.where(F.col("email").isNotNull()).select(
+        "member_id", "seq", folded("email").alias("key"), F.lit(0).alias("delta")
+    )
+    timeline = events.withColumn("__is_point", F.lit(0)).unionByName(points.withColumn("__is_point", F.lit(1)))
+    # At one seq, a row is judged before the change it makes: points sort first.
+    timeline = timeline.withColumn("__phase", 1 - F.col("__is_point"))
+    order = ["seq", "__phase", "member_id"]
+    bucket = width_bucket("seq", SEQ_BUCKET)
+    holders = sum_before(timeline, ["key"], order, bucket, "delta", "__holders")
+    own = sum_before(timeline, ["key", "member_id"], ["seq", "__phase"], bucket, "delta", "__own")
+    judged = holders.where(F.col("__is_point") == 1).select("seq", "__holders").join(
+        own.where(F.col("__is_point") == 1).select("seq", "__own"), "seq", "inner"
+    )
+    return judged.where(F.col("__holders") - F.col("__own") > 0).select("seq")
+
+
+def update_members(
+    member_updates: DataFrame, members: DataFrame, audit: DataFrame, materialise=None
+) -> UpdateResult:
+    """Apply update rows of the member change log by key, with checks; see below.
+
+    Rows of one member apply in ``seq`` order. A row is rejected for an unknown member, a
+    missing required column, a status outside the domain, an over-long text, or an email
+    that (ignoring case and accents) another member holds at that point. Every check but
+    the last looks at the row alone. The last depends on which earlier rows were accepted,
+    and acceptance depends on it in turn, so it is found by iteration: start from the rows
+    passing the other checks, find clashes against the emails they would give, and repeat
+    with the rows that still pass until nothing changes. A row's clash only depends on
+    earlier rows, so every pass fixes at least the earliest row still in doubt and the
+    fixed point is the one a sequential walk gives. ``materialise(df, name)`` stores each
+    pass's accepted set so the lineage does not grow with the passes.
+    """
+    keep = materialise or (lambda df, name: df.persist())
+    rows = distinct_changes(member_updates.where(F.lower(F.col("op")) == "update"))
+    known = members.select("member_id", F.lit(True).alias("__known"))
+    checks = [("unknown member", F.col("__known").isNull()), *member_row_checks(check_pattern=False)]
+    checked = keep(rows.join(known, "member_id", "left").withColumn("__static", reasons_of(checks)), "checked")
+    passing = checked.where(F.size("__static") == 0)
+
+    accepted = keep(passing.select("seq"), "accepted_0")
+    n_accepted = accepted.count()
+    step = 0
+    while True:
+        step += 1
+        candidates = passing.join(accepted, "seq", "left_semi")
+        clashes = _email_clashes(checked, members, candidates)
+        new_accepted = keep(passing.select("seq").join(clashes, "seq", "left_anti"), f"accepted_{step}")
+        n_new = new_accepted.count()
+        if n_new == n_accepted and accepted.join(new_accepted, "seq", "left_anti").isEmpty():
+            break
+        accepted, n_accepted = new_accepted, n_new
+
+    duplicate = clashes.withColumn("__dup", F.lit(True))
+    judged = checked.join(duplicate, "seq", "left").withColumn(
+        "reasons",
+        F.array_sort(
+            F.concat(F.col("__static"), F.when(F.col("__dup"), F.array(F.lit("duplicate email"))).otherwise(F.array()))
+        ),
+    )
+    judged = keep(judged.withColumn("accepted", F.size("reasons") == 0), "judged")
+    answers = judged.select("seq", "member_id", "accepted", "reasons")
+    good = judged.where(F.col("accepted")).withColumn(
+        "membership_status", canonical_status(F.col("membership_status"), MEMBER_STATUSES)
+    )
+    latest = good.groupBy("member_id").agg(F.max_by(F.struct(*UPDATE_COLUMNS), F.col("seq")).alias("__new"))
+    columns = [f.name for f in SCHEMAS["members"].fields]
+    new_members = members.join(latest, "member_id", "left").select(
+        *[
+            F.when(F.col("__new").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c)
+            if c in UPDATE_COLUMNS
+            else F.col(c)
+            for c in columns
+        ]
+    )
+    new_audit = audit_member_status(members, good.select("seq", "op", "member_id", "membership_status", "changed_at"), audit)
+    rejected = judged.where(~F.col("accepted")).select(F.lit("member_updates").alias("table_name"), "seq", "reasons")
+    return UpdateResult(answers, new_members, new_audit, rejected)
