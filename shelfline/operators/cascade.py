@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import keyword, status_in
-from shelfline.model import MSG_BOOK_ON_LOAN
+from shelfline.model import FOREIGN_KEYS, MSG_BOOK_ON_LOAN, PRIMARY_KEYS, SCHEMAS
+
+# Tables in an order where every parent comes before its children.
+PARENTS_FIRST = (
+    "categories", "authors", "books", "members", "staff", "loans", "fines", "reservations", "member_status_audit",
+)
 
 
 def _asked(desk_requests: DataFrame, kind: str, key: str) -> DataFrame:
@@ -65,10 +70,10 @@ def delete_books(
         )
     )
     tables = {
-        "books": books.join(gone, "book_id", "left_anti"),
-        "loans": loans.join(gone, "book_id", "left_anti"),
-        "fines": fines.join(gone_loans.select("loan_id"), "loan_id", "left_anti"),
-        "reservations": reservations.join(gone, "book_id", "left_anti"),
+        "books": books.join(gone, "book_id", "left_anti").select(*books.columns),
+        "loans": loans.join(gone, "book_id", "left_anti").select(*loans.columns),
+        "fines": fines.join(gone_loans.select("loan_id"), "loan_id", "left_anti").select(*fines.columns),
+        "reservations": reservations.join(gone, "book_id", "left_anti").select(*reservations.columns),
     }
     return CascadeResult(answers, tables)
 
@@ -103,14 +108,55 @@ def delete_members(
         )
     )
     tables = {
-        "members": members.join(gone, "member_id", "left_anti"),
-        "loans": loans.join(gone, "member_id", "left_anti"),
-        "fines": fines.join(gone_fines.select("fine_id"), "fine_id", "left_anti"),
-        "reservations": reservations.join(gone, "member_id", "left_anti"),
+        "members": members.join(gone, "member_id", "left_anti").select(*members.columns),
+        "loans": loans.join(gone, "member_id", "left_anti").select(*loans.columns),
+        "fines": fines.join(gone_fines.select("fine_id"), "fine_id", "left_anti").select(*fines.columns),
+        "reservations": reservations.join(gone, "member_id", "left_anti").select(*reservations.columns),
     }
     return CascadeResult(answers, tables)
 
 
+def delete_rows(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """Delete rows of ``table`` by primary key and apply every declared reference rule.
+
+    ``keys`` has one column named as the table's key. A cascading reference removes the
+    child rows too (and, in turn, theirs); a set-null reference clears the child's column
+    and keeps the row. Tables are visited parents first, so a child sees the removals of
+    all its parents before its own removals are applied; each step is a semi- or
+    anti-join against the removed keys. Returns every table, changed or not.
+    """
+    out = dict(tables)
+    removed: dict[str, DataFrame] = {table: keys.select(PRIMARY_KEYS[table]).distinct()}
+    for name in PARENTS_FIRST:
+        if name not in removed:
+            continue
+        key = PRIMARY_KEYS[name]
+        gone = removed[name]
+        out[name] = out[name].join(gone, key, "left_anti").select(*out[name].columns)
+        for fk in FOREIGN_KEYS:
+            if fk.parent != name:
+                continue
+            hit = gone.select(F.col(key).alias(fk.column))
+            child = out[fk.child]
+            if fk.on_delete == "cascade":
+                child_key = PRIMARY_KEYS[fk.child]
+                more = child.join(hit, fk.column, "left_semi").select(child_key)
+                removed[fk.child] = (
+                    removed[fk.child].unionByName(more).distinct() if fk.child in removed else more
+                )
+            else:
+                flagged = child.join(hit.distinct().withColumn("__hit", F.lit(True)), fk.column, "left")
+                out[fk.child] = flagged.select(
+                    *[
+                        F.when(F.col("__hit"), F.lit(None).cast(SCHEMAS[fk.child][c].dataType)).otherwise(F.col(c)).alias(c)
+                        if c == fk.column
+                        else F.col(c)
+                        for c in child.columns
+                    ]
+                )
+    return out
+
+
 # Reference SQL for the answers, for checking the Spark plans on small tables.
 DELETE_BOOKS_SQL = """
 WITH asked AS (

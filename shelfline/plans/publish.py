@@ -77,3 +77,21 @@ WRITE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in SNAPSHOT_TABLES
 )
 
+
+
+def register_views(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> list[str]:
+    """Name the nine tables and the six stored reports for ``as_of`` in SQL, as session views.
+
+    The report views are computed when queried, over the same table scans; use
+    :func:`publish_reports` to store them instead.
+    """
+    t = open_tables(spark, folder)
+    as_of = as_of or business_day(t)
+    names = []
+    for name in SNAPSHOT_TABLES:
+        t[name].createOrReplaceTempView(name)
+        names.append(name)
+    for name, df in report_frames(spark, folder, as_of).items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

@@ -120,3 +120,28 @@ def test_cascades_leave_no_orphans(spark):
     left = members.join(by_member["members"].select("member_id"), "member_id", "left_anti")
     assert by_member["loans"].join(left, "member_id", "left_semi").count() == 0
     assert by_member["fines"].join(left, "member_id", "left_semi").count() == 0
+
+
+def test_generic_delete_agrees_with_the_book_withdrawal(spark):
+    folder = scale_dir("odd")
+    names = ("books", "authors", "categories", "members", "staff", "loans", "fines", "reservations", "member_status_audit")
+    tables = {n: read_table(spark, folder, n) for n in names}
+    requests = read_table(spark, folder, "desk_requests")
+    withdrawn = cascade.delete_books(requests, tables["books"], tables["loans"], tables["fines"], tables["reservations"])
+    gone = withdrawn.answers.where(F.col("outcome") == "deleted").select("book_id")
+    generic = cascade.delete_rows(tables, "books", gone)
+    for name in ("books", "loans", "fines", "reservations"):
+        assert sorted(map(tuple, generic[name].collect())) == sorted(map(tuple, withdrawn.tables[name].collect())), name
+
+
+def test_deleting_an_author_clears_the_reference_and_keeps_the_books(spark):
+    folder = scale_dir("odd")
+    names = ("books", "authors", "categories", "members", "staff", "loans", "fines", "reservations", "member_status_audit")
+    tables = {n: read_table(spark, folder, n) for n in names}
+    author = tables["books"].where(F.col("author_id").isNotNull()).select("author_id").first().author_id
+    keys = spark.createDataFrame([(author,)], "author_id long")
+    after = cascade.delete_rows(tables, "authors", keys)
+    assert after["authors"].where(F.col("author_id") == author).count() == 0
+    assert after["books"].count() == tables["books"].count()
+    assert after["books"].where(F.col("author_id") == author).count() == 0
+    assert after["loans"].count() == tables["loans"].count()

@@ -50,3 +50,13 @@ def test_published_reports_match_their_queries(spark):
         assert counts[name] == named.count() == frames[name].count()
         assert named.columns == frames[name].columns
         assert Counter(map(tuple, named.collect())) == Counter(map(tuple, frames[name].collect())), name
+
+
+def test_views_answer_sql_by_name(spark):
+    folder = scale_dir("sf0.01")
+    names = publish.register_views(spark, folder)
+    assert set(publish.REPORT_VIEWS) <= set(names)
+    n = spark.sql("SELECT count(*) AS n FROM current_inventory WHERE availability_status = 'Available'").first().n
+    frames = publish.report_frames(spark, folder, business_day(open_tables(spark, folder)))
+    assert n == frames["current_inventory"].where("availability_status = 'Available'").count()
+    assert spark.sql("SELECT count(*) AS n FROM loans").first().n == read_table(spark, folder, "loans").count()
