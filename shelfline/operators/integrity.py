@@ -30,8 +30,15 @@ from shelfline.model import (
 
 Tables = Mapping[str, DataFrame]
 
-# Declared defaults of the members table, applied to columns a new row does not carry.
-MEMBER_DEFAULTS = {"membership_status": "Active"}
+# Declared column defaults, applied to columns a new row does not carry.
+TABLE_DEFAULTS = {
+    "books": {"total_copies": 1, "available_copies": 1},
+    "members": {"membership_status": "Active"},
+    "loans": {"status": "Active"},
+    "fines": {"payment_status": "Unpaid"},
+    "reservations": {"status": "Pending"},
+}
+MEMBER_DEFAULTS = TABLE_DEFAULTS["members"]
 
 
 def distinct_changes(feed: DataFrame, key: str = "seq") -> DataFrame:
@@ -246,7 +253,7 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | Column) -> Da
     """
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     key = PRIMARY_KEYS[table]
-    defaults = MEMBER_DEFAULTS if table == "members" else {}
+    defaults = TABLE_DEFAULTS.get(table, {})
     cols = []
     for field in SCHEMAS[table].fields:
         name = field.name
