@@ -419,7 +419,7 @@ UNION ALL SELECT 'reservations', reservation_id, 'member_id', member_id FROM res
 
 APPLY_DEFAULTS_SQL = """
 SELECT DISTINCT seq, NULL::BIGINT AS member_id, first_name, last_name, email, phone, address, membership_date,
-       membership_status, CAST((SELECT max(loan_date) FROM loans) + 1 AS TIMESTAMPTZ) AS created_at
+       membership_status, timezone('UTC', CAST((SELECT max(loan_date) FROM loans) + 1 AS TIMESTAMP)) AS created_at
 FROM member_updates WHERE lower(op) = 'insert'
 """
 
