@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import (
@@ -20,9 +20,12 @@ from shelfline.functions.columns import (
     status_is,
     zero_money,
 )
-from shelfline.functions.ordering import day_bucket, rank_within
+from shelfline.functions.ordering import day_bucket, previous_within, rank_within, width_bucket
 from shelfline.operators.reports import _date
 
+# Microseconds in a day: the bucket width when walking audit rows in time order.
+DAY_MICROS = 86_400_000_000
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -71,15 +74,27 @@ def reservation_demand(t: Tables) -> DataFrame:
 
 
 def status_intervals(t: Tables) -> DataFrame:
-    """Audit rows as validity periods: each status holds until the member's next audit row."""
-    audit = t["member_status_audit"]
-    w = Window.partitionBy("member_id").orderBy(F.col("changed_at").asc_nulls_last(), "audit_id")
-    return audit.select(
+    """Audit rows as validity periods: each status holds until the member's next audit row.
+
+    The next row in (changed_at, nulls last; audit_id) order is the previous row in the
+    reversed order, found with the bucketed ``previous_within`` so that a member with a
+    very long audit history is spread over day buckets instead of one task.
+    """
+    audit = t["member_status_audit"].select("audit_id", "member_id", "new_status", "changed_at")
+    reversed_order = audit.select(
+        "*",
+        F.coalesce(-F.unix_micros("changed_at"), F.lit(-(2**63))).alias("__k1"),
+        (-F.col("audit_id")).alias("__k2"),
+    )
+    walked = previous_within(
+        reversed_order, ["member_id"], ["__k1", "__k2"], width_bucket("__k1", DAY_MICROS), ["changed_at"], "next_"
+    )
+    return walked.select(
         "audit_id",
         "member_id",
         F.col("new_status").alias("status"),
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        F.col("next_changed_at").alias("valid_to"),
     )
 
 
