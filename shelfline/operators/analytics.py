@@ -328,6 +328,41 @@ def reservation_queue(t: Tables) -> DataFrame:
     )
 
 
+def overdue_aging(t: Tables, as_of: dt.date | str | Column) -> DataFrame:
+    """Loans stored as Overdue, bucketed by days overdue per category, for collections work.
+
+    Buckets: '0 or less' (due date moved past ``as_of``), '1-7', '8-30', '31-90', '91+'.
+    Per bucket and category: loans, fine accrued at 1.00 a day, and fines recorded on those
+    loans (any status). Fines are summed per loan before the join, so a loan with several
+    fines is counted once.
+    """
+    days = days_between(_date(as_of), F.col("due_date"))
+    age = (
+        F.when(days <= 0, F.lit("0 or less"))
+        .when(days <= 7, F.lit("1-7"))
+        .when(days <= 30, F.lit("8-30"))
+        .when(days <= 90, F.lit("31-90"))
+        .otherwise(F.lit("91+"))
+    )
+    overdue = t["loans"].where(status_is("status", "Overdue") & F.col("due_date").isNotNull()).select(
+        "loan_id", "book_id", days.alias("days_overdue"), age.alias("age_bucket")
+    )
+    recorded = t["fines"].groupBy("loan_id").agg(F.sum("fine_amount").alias("__recorded"))
+    categories = t["books"].select("book_id", "category_id").join(
+        t["categories"].select("category_id", "category_name"), "category_id", "left"
+    )
+    return (
+        overdue.join(categories, "book_id", "left")
+        .join(recorded, "loan_id", "left")
+        .groupBy("category_name", "age_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            money_sum(F.sum(fine_for_days("days_overdue"))).alias("accrued_fines"),
+            money_sum(F.coalesce(F.sum("__recorded"), F.lit(0))).alias("recorded_fines"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) for the analytics above.
 RECONCILE_STOCK_SQL = """
 WITH o AS (SELECT book_id, count(*) AS n FROM loans
@@ -452,3 +487,23 @@ SELECT reservation_id, book_id, member_id, reservation_date,
        CAST(row_number() OVER (PARTITION BY book_id ORDER BY reservation_date, reservation_id) AS INTEGER) AS position
 FROM reservations WHERE lower(status) = 'pending'
 """
+
+OVERDUE_AGING_SQL = """
+WITH o AS (
+    SELECT loan_id, book_id, date_diff('day', due_date, (SELECT max(loan_date) FROM loans)) AS d
+    FROM loans WHERE lower(status) = 'overdue' AND due_date IS NOT NULL
+), r AS (
+    SELECT loan_id, sum(fine_amount) AS recorded FROM fines GROUP BY loan_id
+)
+SELECT c.category_name,
+       CASE WHEN o.d <= 0 THEN '0 or less' WHEN o.d <= 7 THEN '1-7' WHEN o.d <= 30 THEN '8-30'
+            WHEN o.d <= 90 THEN '31-90' ELSE '91+' END AS age_bucket,
+       count(*) AS loans,
+       CAST(sum(o.d) AS DECIMAL(20, 2)) AS accrued_fines,
+       CAST(coalesce(sum(r.recorded), 0) AS DECIMAL(20, 2)) AS recorded_fines
+FROM o
+LEFT JOIN books b ON b.book_id = o.book_id
+LEFT JOIN categories c ON c.category_id = b.category_id
+LEFT JOIN r ON r.loan_id = o.loan_id
+GROUP BY 1, 2
+"""

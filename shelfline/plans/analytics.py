@@ -82,3 +82,8 @@ def approx_top_books(spark: SparkSession, folder: str, share: float = 0.001) ->
 
 def approx_overdue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_overdue_quantiles(open_tables(spark, folder))
+
+
+def overdue_aging(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    t = open_tables(spark, folder)
+    return analytics.overdue_aging(t, as_of or business_day(t))

@@ -22,6 +22,7 @@ CASES = {
     "author_popularity": (jobs.author_popularity, analytics.AUTHOR_POPULARITY_SQL),
     "category_overdue_rate": (jobs.category_overdue_rate, analytics.CATEGORY_OVERDUE_RATE_SQL),
     "reservation_queue": (jobs.reservation_queue, analytics.RESERVATION_QUEUE_SQL),
+    "overdue_aging": (jobs.overdue_aging, analytics.OVERDUE_AGING_SQL),
 }
 
 
