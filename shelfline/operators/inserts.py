@@ -58,7 +58,13 @@ def insert_rows(
         if t != table:
             continue
         v = f"__v_{column}"
-        taken = existing.where(F.col(column).isNotNull()).select(folded(column).alias(v)).distinct()
+        wanted = checked.where(F.col(column).isNotNull()).select(folded(column).alias(v)).distinct()
+        taken = (
+            existing.where(F.col(column).isNotNull())
+            .select(folded(column).alias(v))
+            .join(wanted, v, "left_semi")
+            .distinct()
+        )
         checked = checked.join(taken.withColumn(f"__taken_{column}", F.lit(True)), folded(column) == F.col(v), "left").drop(v)
         duplicates.append((column, F.col(f"__taken_{column}").isNotNull()))
     passing = checked.where(F.size("__static") == 0)

@@ -57,8 +57,16 @@ def register_members(member_updates: DataFrame, members: DataFrame) -> RegisterR
     """
     inserts = distinct_changes(member_updates.where(F.lower(F.col("op")) == "insert"))
     checked = inserts.select("*", reasons_of(member_row_checks(check_pattern=True)).alias("__static"))
-    taken = members.where(F.col("email").isNotNull()).select(folded("email").alias("__key")).distinct()
     keyed = checked.withColumn("__key", folded("email"))
+    # Stored emails are narrowed to the batch's emails before the distinct, so a small
+    # batch is broadcast and the members table is filtered where it is read.
+    wanted = keyed.where(F.col("__key").isNotNull()).select("__key").distinct()
+    taken = (
+        members.where(F.col("email").isNotNull())
+        .select(folded("email").alias("__key"))
+        .join(wanted, "__key", "left_semi")
+        .distinct()
+    )
     fresh = keyed.join(taken.withColumn("__taken", F.lit(True)), "__key", "left")
     winners = (
         fresh.where((F.size("__static") == 0) & F.col("__taken").isNull() & F.col("__key").isNotNull())
