@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfline.functions.ordering import max_before, previous_within, rank_within, sum_before, width_bucket
+from shelfline.functions.ordering import day_bucket, max_before, previous_within, rank_within, sum_before, width_bucket
 from shelfline.operators import circulation, loan_changes
 from shelfline.plans import analytics, integrity, reports
 from shelfline.sources.tables import read_table
@@ -92,3 +92,21 @@ def test_issue_answers_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert answers[0] == answers[1]
+
+
+def test_hot_keys_are_ranked_in_buckets_not_in_one_window(spark):
+    # Made-up requests for the test: one title takes most of them, spread over many days.
+    rows = [(i, 1 if i % 3 else 2, dt.date(2024, 1, 1) + dt.timedelta(days=i % 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "request_id long, book_id long, day date")
+    ranked = rank_within(df, ["book_id"], ["day", "request_id"], day_bucket("day"))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, plan
+    # The per-row window is keyed by (book, bucket); only the small count table is windowed by book.
+    assert any("book_id" in w and "__bucket" in w for w in windows), windows
+    got = {r.request_id: r.position for r in ranked.collect()}
+    expected = {}
+    for book in (1, 2):
+        ordered = sorted((d, i) for i, b, d in rows if b == book)
+        expected.update({i: n + 1 for n, (_, i) in enumerate(ordered)})
+    assert got == expected
