@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators import loan_changes
-from shelfline.operators.chains import StateMachine
 from shelfline.plans import loans as jobs
 from shelfline.plans.common import business_day, open_tables
 
