@@ -21,6 +21,7 @@ from shelfline.functions.ordering import previous_within, sum_before, width_buck
 from shelfline.model import EMAIL_PATTERN, MEMBER_STATUSES, MSG_INVALID_EMAIL, SCHEMAS, TEXT_LIMITS
 from shelfline.operators.integrity import apply_defaults, distinct_changes, id_base
 from shelfline.operators.transitions import NEVER, SEQ_BUCKET, audit_member_status
+from shelfline.session import shared_dir
 
 REQUIRED = ("first_name", "last_name", "email", "membership_date")
 
@@ -161,9 +162,24 @@ def _email_clashes(rows: DataFrame, members: DataFrame, accepted: DataFrame) ->
     earlier events (:func:`~shelfline.functions.ordering.sum_before`); the row's own member
     is taken out with the same sum per (member, email).
     """
-    stored = members.select(
+    # Only emails the batch asks about or moves to matter, and only stored rows of members
+    # holding such an email or moving away from theirs; semi-joins against those small sets
+    # keep each pass proportional to the batch rather than to the members table.
+    keys = (
+        rows.select(folded("email").alias("key"))
+        .unionByName(accepted.select(folded("email").alias("key")))
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    movers = accepted.select("member_id").distinct()
+    every_stored = members.select(
         "member_id", F.lit(NEVER).cast("long").alias("seq"), folded("email").alias("key")
     ).where(F.col("key").isNotNull())
+    stored = (
+        every_stored.join(keys, "key", "left_semi")
+        .unionByName(every_stored.join(movers, "member_id", "left_semi"))
+        .dropDuplicates(["member_id"])
+    )
     images = stored.unionByName(accepted.select("member_id", "seq", folded("email").alias("key")))
     walked = previous_within(images, ["member_id"], "seq", width_bucket("seq", SEQ_BUCKET), ["key"])
     events = walked.select("member_id", "seq", "key", F.lit(1).alias("delta")).where(F.col("key").isNotNull())
@@ -188,6 +204,12 @@ def _email_clashes(rows: DataFrame, members: DataFrame, accepted: DataFrame) ->
     return judged.where(F.col("__holders") - F.col("__own") > 0).select("seq")
 
 
+def _checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint in the session's shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def update_members(
     member_updates: DataFrame, members: DataFrame, audit: DataFrame, materialise=None
 ) -> UpdateResult:
@@ -202,9 +224,10 @@ def update_members(
     with the rows that still pass until nothing changes. A row's clash only depends on
     earlier rows, so every pass fixes at least the earliest row still in doubt and the
     fixed point is the one a sequential walk gives. ``materialise(df, name)`` stores each
-    pass's accepted set so the lineage does not grow with the passes.
+    pass's accepted set so the lineage does not grow with the passes (default: a reliable
+    checkpoint in the session's shared folder).
     """
-    keep = materialise or (lambda df, name: df.persist())
+    keep = materialise or _checkpointed
     rows = distinct_changes(member_updates.where(F.lower(F.col("op")) == "update"))
     known = members.select("member_id", F.lit(True).alias("__known"))
     checks = [("unknown member", F.col("__known").isNull()), *member_row_checks(check_pattern=False)]
