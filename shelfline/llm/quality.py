@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.samples import fold_of, labelled_sample
-from shelfline.llm.tables import map_arrow, read
+from shelfline.llm.tables import add_up_sections, map_arrow, read
 
 PER_CLASS = 6_000
 FOLDS, HELD_OUT = 3, 1
@@ -74,6 +74,8 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
     table, whose size is fixed, comes to the driver.
     """
 
+    import pyarrow as pa
+
     def sums(batches):
         places, signs = index_vectors()
         total = np.zeros(ROWS * WIDTH)
@@ -98,20 +100,13 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
                     held = 0
         if rows:
             flush()
-        parts = total.astype(np.float32).reshape(SECTIONS, -1)
+        parts = total.reshape(SECTIONS, -1)
         yield pa.RecordBatch.from_pydict({"section": pa.array(range(SECTIONS), pa.int32()), "sums": [p.tobytes() for p in parts]})
 
-    def add(key, table):
-        whole = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table.column("sums"))
-        return pa.table({"section": pa.array([key[0].as_py()], pa.int32()), "sums": [whole.tobytes()]})
-
-    import pyarrow as pa
-
-    schema = "section int, sums binary"
-    sections = docs.select("text").mapInArrow(sums, schema).groupBy("section").applyInArrow(add, schema).collect()
+    sections = add_up_sections(docs.select("text").mapInArrow(sums, "section int, sums binary"), "float64")
     vectors = np.zeros((SECTIONS, ROWS * WIDTH // SECTIONS))
-    for row in sections:
-        vectors[row["section"]] = np.frombuffer(row["sums"])
+    for section, total in sections.items():
+        vectors[section] = total
     return _with_own_vectors(vectors.reshape(ROWS, WIDTH))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,25 @@ def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
             )
 
     return df.mapInArrow(run, schema)
+
+
+def add_up_sections(partial: DataFrame, dtype: str) -> dict[int, np.ndarray]:
+    """Sum arrays of numbers, stored as bytes in ``sums``, over all rows of each ``section``.
+
+    Rows are added as they stream through a task, so memory does not grow with their number.
+    The sums come to the driver: sections must be few and of fixed size.
+    """
+    import pyarrow as pa
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for section, sums in zip(batch.column("section").to_pylist(), batch.column("sums").to_pylist()):
+                part = np.frombuffer(sums, dtype)
+                totals[section] = totals[section] + part if section in totals else part
+        yield pa.RecordBatch.from_pydict(
+            {"section": pa.array(totals, pa.int32()), "sums": pa.array([t.tobytes() for t in totals.values()], pa.binary())}
+        )
+
+    rows = partial.select("section", "sums").repartition("section").mapInArrow(add, "section int, sums binary").collect()
+    return {r["section"]: np.frombuffer(r["sums"], dtype) for r in rows}
