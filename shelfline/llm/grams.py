@@ -1,4 +1,4 @@
-"""Hashes of word n-grams, computed for a whole text at once."""
+"""Hashes of words, word n-grams and runs of letters, computed for a whole text at once."""
 
 from __future__ import annotations
 
@@ -31,17 +31,21 @@ def _powers_up_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def run_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``letters`` from a start up to an end."""
+    powers, inverses = _powers_up_to(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * powers[: len(letters)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash per word: A-Z lower-cased, words split at ASCII white space."""
     raw = _lower[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = ~_space[raw]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers_up_to(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[: len(raw)], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * inverses[starts])
+    return run_hashes(raw, edges[::2], edges[1::2])
 
 
 def distinct_grams(text: str | None, n: int = 5) -> np.ndarray:
