@@ -137,7 +137,8 @@ def texts_of_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         return columns
 
     of_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "seed")).alias("runs"))
-    both = docs.select("doc", "text").join(of_doc, "doc").select("doc", "text", "runs")
+    # With the same columns as in remove_repeats, both joins use one shuffled copy of the texts.
+    both = docs.join(of_doc, "doc").select("doc", "doc_id", "text", "runs")
     return map_arrow(both, slice_texts, "seed long, doc long, first int, text binary")
 
 
