@@ -1,10 +1,10 @@
 """Find passages of benchmark items in training documents by a positional inverted index.
 
 The index lists, for every word that occurs in a benchmark item, where it stands in every
-document. An item's passage of ``window`` words can only stand where its rarest word stands,
-so the short list of that word, moved back by the word's place in the item, gives the few
-places to look at. There the lists of the item's other words are intersected, each moved by
-its own offset. Unbroken runs of at least ``window`` matching words are exact matches; rare
+document. An item's passage of ``window`` words can only stand where its rarest words stand,
+so the short lists of those words, each moved back by the word's place in the item, are
+intersected first and give the few places to look at. There the lists of the item's other
+words follow. Unbroken runs of at least ``window`` matching words are exact matches; rare
 words of an item that stand close to each other without such a run are proximity matches.
 
 Everything runs in Spark's own operators; no Python code sees the texts.
@@ -22,7 +22,8 @@ from shelfline.llm.words import LOWER, SPLIT_PATTERN, UPPER
 
 WINDOW = 10
 SLOP = 20
-NEAR_TERMS = 3
+NEAR_TERMS = 4
+RARE = 2
 END = -1
 
 
@@ -62,25 +63,32 @@ def build_index(docs: DataFrame, benchmark: DataFrame) -> PositionalIndex:
     return PositionalIndex(words.join(terms, "word").drop("word"), stored(postings, "postings"))
 
 
-def rarest_terms(index: PositionalIndex, window: int) -> DataFrame:
-    """For each window of each item, its rarest term: ``item, at, length, term``."""
+def rarest_terms(index: PositionalIndex, window: int, rare: int = RARE) -> DataFrame:
+    """For each window of each item, its ``rare`` rarest terms: ``item, at, term``.
+
+    Windows with a term that no document holds are left out.
+    """
     counts = index.postings.groupBy("term").agg(F.count("*").alias("n"))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("place").alias("at"), "term")).over(ahead)
+    terms = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("place").alias("at"), "term")).over(ahead))
     return (
         index.items.join(counts, "term", "left")
-        .withColumn("rarest", rarest)
+        .withColumn("terms", terms)
         .where((F.col("place") <= F.col("length") - window) | (F.col("place") == 0))
-        .where("rarest.n > 0")
-        .select("item", "rarest.at", "length", "rarest.term")
+        .where("terms[0].n > 0")
+        .select("item", F.explode(F.slice("terms", 1, rare)).alias("rarest"))
+        .select("item", "rarest.at", "rarest.term")
         .distinct()
     )
 
 
 def candidate_places(index: PositionalIndex, window: int = WINDOW) -> DataFrame:
-    """``doc, item, start, at``: where an item would start, by the postings of its rarest terms."""
+    """``doc, item, start, at``: where items would start, by the postings of their rarest terms.
+
+    ``at`` lists the places in the item of the rare terms that agree on the start.
+    """
     found = index.postings.join(small_side(rarest_terms(index, window)), "term")
-    return found.select("doc", "item", (F.col("place") - F.col("at")).alias("start"), "at")
+    return found.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("at"))
 
 
 def exact_matches(index: PositionalIndex, candidates: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -88,14 +96,14 @@ def exact_matches(index: PositionalIndex, candidates: DataFrame, window: int = W
 
     An item with fewer words matches as a whole.
     """
+    lengths = index.items.where("place = 0").select("item", F.least("length", F.lit(RARE)).alias("needed"))
+    likely = candidates.join(small_side(lengths), "item").where(F.size("at") >= F.col("needed")).select("doc", "item", "start")
     expected = (
-        candidates.select("doc", "item", "start")
-        .distinct()
-        .join(small_side(index.items), "item")
+        likely.join(small_side(index.items), "item")
         .select("doc", "item", "item_id", "length", "start", "term", (F.col("start") + F.col("place")).alias("place"))
         .where("place >= 0")
     )
-    docs = small_side(candidates.select("doc").distinct())
+    docs = small_side(likely.select("doc").distinct())
     postings = index.postings.join(docs, "doc", "left_semi").select("doc", "place", "term")
     in_order = Window.partitionBy("doc", "item", "start").orderBy("place")
     return (
@@ -111,7 +119,7 @@ def exact_matches(index: PositionalIndex, candidates: DataFrame, window: int = W
 def proximity_matches(candidates: DataFrame, slop: int = SLOP, terms: int = NEAR_TERMS) -> DataFrame:
     """``doc, item``: ``terms`` rare terms of an item stand within ``slop`` words of their order in it."""
     near = Window.partitionBy("doc", "item").orderBy("start").rangeBetween(0, slop)
-    close = candidates.withColumn("close", F.size(F.collect_set("at").over(near)))
+    close = candidates.withColumn("close", F.size(F.array_distinct(F.flatten(F.collect_list("at").over(near)))))
     return close.where(F.col("close") >= terms).select("doc", "item").distinct()
 
 
