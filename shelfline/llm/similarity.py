@@ -135,20 +135,19 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = stored(pairs, "similar-candidates")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "similar-documents")
 
-    def encode(batch):
-        return {"id": batch.column("doc_id"), "grams": [distinct_grams(t.as_py()).tobytes() for t in batch.column("text")]}
+    texts = stored(docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi"), "similar-texts")
 
     def compare(batch):
         keep = []
         for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            x, y = distinct_grams(x.as_py()), distinct_grams(y.as_py())
             both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(both * 100 >= (len(x) + len(y) - both) * SIMILAR_PERCENT)
+            keep.append(both > 0 and both * 100 >= (len(x) + len(y) - both) * SIMILAR_PERCENT)
         return {"a": batch.column("a"), "b": batch.column("b"), "similar": keep}
 
-    sets = stored(map_arrow(docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi"), encode, "id long, grams binary"), "similar-sets")
-    with_x = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-    with_both = with_x.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
+    # Texts are joined rather than their sets of hashes, which are larger and do not compress.
+    with_x = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+    with_both = with_x.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
     return map_arrow(with_both.select("a", "b", "x", "y"), compare, "a long, b long, similar boolean").where("similar").select("a", "b")
 
 
