@@ -85,12 +85,14 @@ def fine_for_days(days: str | Column, rate: str = DAILY_RATE) -> Column:
 def round_half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half up from the exact quotient; null on a zero or null divisor.
 
-    Both sides are exact decimals (integers are taken as ``decimal(20,0)``), and Spark keeps
-    at least 15 fractional digits of the quotient, so the final rounding sees the exact value.
+    Both sides are decimals with up to two fractional digits. They are divided as whole
+    hundredths by integer division, so nothing is rounded before the last digit.
     """
-    num, den = col(numerator), col(denominator)
-    quotient = F.try_divide(num, F.nullif(den, F.lit(0)))
-    return F.round(quotient, scale).cast("double")
+    num, den = ((col(c) * F.lit(100)).cast("decimal(26,0)") for c in (numerator, denominator))
+    size = F.abs(F.nullif(den, F.lit(0)))
+    units = F.call_function("div", F.abs(num) * F.lit(2 * 10**scale) + size, size * F.lit(2))
+    negative = (num < 0) != (den < 0)
+    return F.when(negative, -units).otherwise(units).cast("double") / F.lit(float(10**scale))
 
 
 def exact_count(c: str | Column) -> Column:

@@ -75,17 +75,6 @@ def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Ta
     rows = rows.join(winners, key, "left")
     extra = [(f"duplicate {key}", F.col("__winner").isNotNull() & ~F.col("__image").eqNullSafe(F.col("__winner")))]
 
-    for t, column in UNIQUE_KEYS:
-        if t != table:
-            continue
-        holders = (
-            keyed.where(F.col(column).isNotNull())
-            .groupBy(folded(column).alias(f"__v_{column}"))
-            .agg(F.min(key).alias(f"__first_{column}"))
-        )
-        rows = rows.join(holders, folded(column) == F.col(f"__v_{column}"), "left")
-        extra.append((f"duplicate {column}", F.col(key) > F.col(f"__first_{column}")))
-
     for fk in FOREIGN_KEYS:
         if fk.child != table:
             continue
@@ -95,6 +84,22 @@ def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Ta
         extra.append((f"missing parent {fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
 
     rows = rows.withColumn("__reasons", F.concat(F.col("__reasons"), _reasons(extra)))
+
+    # Only rows that pass every other check can hold a unique value.
+    valid = rows.where(F.size("__reasons") == 0)
+    repeated = []
+    for t, column in UNIQUE_KEYS:
+        if t != table:
+            continue
+        holders = (
+            valid.where(F.col(column).isNotNull())
+            .groupBy(folded(column).alias(f"__v_{column}"))
+            .agg(F.min(key).alias(f"__first_{column}"))
+        )
+        rows = rows.join(holders, folded(column) == F.col(f"__v_{column}"), "left")
+        repeated.append((f"duplicate {column}", F.col(key) > F.col(f"__first_{column}")))
+    if repeated:
+        rows = rows.withColumn("__reasons", F.concat(F.col("__reasons"), _reasons(repeated)))
     kept = rows.where(F.size("__reasons") == 0).select(*columns)
     quarantined = rows.where(F.size("__reasons") > 0).select(
         F.lit(table).alias("table_name"),

@@ -17,19 +17,23 @@ from shelfline.functions.columns import days_between
 Tables = Mapping[str, DataFrame]
 
 # HLL sketch size: 2^14 registers give a relative standard error of about 0.8%, so a 5%
-# bound sits more than six standard errors out. Small sets stay in the sketch's exact
-# list mode.
+# bound sits more than six standard errors out.
 HLL_LG_K = 14
+# Books with a lower estimate are counted exactly.
+COUNTED_BELOW = 120
 # Quantile sketch accuracy: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_borrowers(t: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct borrowers per book, from one HLL sketch per book."""
+    """Distinct borrowers per book: exact for books with few, one HLL sketch for each other book."""
     loans = t["loans"].select("book_id", "member_id")
-    return loans.groupBy("book_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_k)).cast("long").alias("borrowers_est")
+    sketched = loans.groupBy("book_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_k)).cast("long").alias("estimate")
     )
+    few = sketched.where(F.col("estimate") < COUNTED_BELOW).select("book_id")
+    counted = loans.join(few, "book_id", "left_semi").distinct().groupBy("book_id").agg(F.count("member_id").alias("exact"))
+    return sketched.join(counted, "book_id", "left").select("book_id", F.coalesce("exact", "estimate").alias("borrowers_est"))
 
 
 def approx_top_books(t: Tables, share: float = 0.001) -> DataFrame:

@@ -60,7 +60,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, sort_
     """Write one table to a new folder; refuses to overwrite an existing one."""
     out = df
     if sort_by:
-        out = out.sortWithinPartitions(sort_by)
+        # Spark keeps this order only if the partition column comes first.
+        out = out.sortWithinPartitions(*filter(None, (partition_by, sort_by)))
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -37,3 +37,10 @@ def test_sorted_reports_keep_their_order(spark):
     assert counts == sorted(counts, reverse=True)
     od = [r.days_overdue for r in jobs.overdue_loans(spark, scale_dir("sf0.01")).collect()]
     assert od == sorted(od, reverse=True)
+
+
+def test_collection_rate_is_rounded_once(spark):
+    from shelfline.functions.columns import round_half_up_ratio
+
+    rows = spark.sql("select cast(123589.00 as decimal(22,2)) a, cast(10011.26 as decimal(20,2)) b union all select -1, 8 union all select 1, 0")
+    assert [r[0] for r in rows.select(round_half_up_ratio("a", "b")).collect()] == [12.34, -0.13, None]
