@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import stored
+from shelfline.llm.tables import stored, stores_result
 
 
+@stores_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component_id`` (smallest id reachable) for every node of ``edges`` (columns ``a, b``).
 

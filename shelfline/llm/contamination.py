@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import read, small_side, stored
+from shelfline.llm.tables import read, small_side, stored, stores_result
 from shelfline.llm.words import LOWER, SPLIT_PATTERN, UPPER
 
 WINDOW = 10
@@ -123,6 +123,7 @@ def proximity_matches(candidates: DataFrame, slop: int = SLOP, terms: int = NEAR
     return close.where(F.col("close") >= terms).select("doc", "item").distinct()
 
 
+@stores_result
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items``.
 

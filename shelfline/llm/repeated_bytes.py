@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.grams import run_hashes
 from shelfline.llm.suffixes import suffix_array
-from shelfline.llm.tables import map_arrow, read, stored
+from shelfline.llm.tables import map_arrow, read, stored, stores_result
 
 LENGTH = 400
 SEED = 16
@@ -137,8 +137,7 @@ def texts_of_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         return columns
 
     of_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "seed")).alias("runs"))
-    # With the same columns as in remove_repeats, both joins use one shuffled copy of the texts.
-    both = docs.join(of_doc, "doc").select("doc", "doc_id", "text", "runs")
+    both = docs.join(of_doc, "doc").select("doc", "text", "runs")
     return map_arrow(both, slice_texts, "seed long, doc long, first int, text binary")
 
 
@@ -193,6 +192,23 @@ def spans_in_shards(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("seed").sortWithinPartitions("seed").mapInArrow(search, "doc long, first int, last int")
 
 
+@stores_result
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """``doc, first, last`` (exclusive) of bytes to remove; spans may overlap."""
+    runs = runs_to_compare(docs, length)
+    across = spans_in_shards(texts_of_runs(docs, runs.where("seed is not null"), length), length)
+    return runs.where("seed is null").select("doc", "first", "last").unionByName(across)
+
+
+@stores_result
+def runs_to_compare(docs: DataFrame, length: int) -> DataFrame:
+    """``doc, first, last, seed`` of runs that may be repeated; spans repeated in one text have no ``seed``."""
+    cut = stored(cut_documents(docs, length), "repeats-runs")
+    again = occurring_again(cut.where("side is not null")).select("doc", "first", "last", "seed").distinct()
+    within = cut.where("side is null").select("doc", "first", "last", F.lit(None).cast("long").alias("seed"))
+    return again.unionByName(within)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for each row of ``docs``.
 
@@ -203,11 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts of their own. Only ``doc_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    cut = stored(cut_documents(docs, length), "repeats-runs")
-    within = cut.where("side is null").select("doc", "first", "last")
-    runs = occurring_again(cut.where("side is not null")).select("doc", "first", "last", "seed")
-    spans = within.unionByName(spans_in_shards(texts_of_runs(docs, runs, length), length))
-    of_doc = spans.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    of_doc = repeated_spans(docs, length).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
 
     def remove(batch):
         columns = {"doc_id": batch.column("doc_id"), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}

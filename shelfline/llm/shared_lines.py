@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import read, stored
+from shelfline.llm.tables import read, stored, stores_result
 
 MIN_WORDS = 10
 
@@ -97,6 +97,7 @@ def _short_blocks(shared: DataFrame, min_words: int) -> DataFrame:
     return both.join(first, "two").where("doc_id > earlier").select(F.col("doc_id").alias("later"), "earlier")
 
 
+@stores_result
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, line`` of all lines to delete."""
     names = ["later", "earlier", "line", "other", "words"]

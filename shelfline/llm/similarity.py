@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
 from shelfline.llm.grams import distinct_grams
-from shelfline.llm.tables import add_up_sections, map_arrow, read, small_side, stored
+from shelfline.llm.tables import add_up_sections, map_arrow, read, small_side, stored, stores_result
 
 SIMILAR_PERCENT = 80
 COUNTERS, SECTIONS = 1 << 20, 64
@@ -130,6 +130,7 @@ def may_be_similar(size1: str, place1: str, size2: str, place2: str) -> Column:
     return near & (F.least(s1 - p1, s2 - p2) * (100 + SIMILAR_PERCENT) >= (s1 + s2) * SIMILAR_PERCENT)
 
 
+@stores_result
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (columns ``a, b``) whose whole sets are similar, by exact counting."""
     pairs = stored(pairs, "similar-candidates")
@@ -151,6 +152,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return map_arrow(with_both.select("a", "b", "x", "y"), compare, "a long, b long, similar boolean").where("similar").select("a", "b")
 
 
+@stores_result
 def group_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``, from its whole text.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextvars import ContextVar
+from functools import wraps
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 from shelfline.session import new_run_dir
 
 BROADCAST_ROWS = 1_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stored_paths: ContextVar[list[str] | None] = ContextVar("stored_paths", default=None)
 
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -19,11 +25,50 @@ def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFra
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a new table in the shared folder and read it back.
 
-    Cuts the lineage, so work before it is not repeated, also when executors are lost.
+    Cuts the lineage, so work before it is not repeated, also when executors are lost. The
+    shuffle files behind the table are freed as soon as it is written.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    paths = _stored_paths.get()
+    if paths is not None:
+        paths.append(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stores_result(function):
+    """Make ``function`` store the DataFrame it returns, then delete the tables stored on the way.
+
+    For steps whose intermediate tables are much larger than their result. Only folders that
+    ``stored`` made during the call are deleted.
+    """
+
+    @wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        paths: list[str] = []
+        outer = _stored_paths.set(paths)
+        try:
+            result = function(*args, **kwargs)
+        finally:
+            _stored_paths.reset(outer)
+        result = stored(result, function.__name__.replace("_", "-"))
+        _delete(result.sparkSession, paths)
+        return result
+
+    return run
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for path in paths:
+        folder = hadoop.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from shelfline.llm import contamination, embedding_links, licenses, mixing, quality, repeated_bytes, shared_lines, similarity, toxicity, url_rules
 from shelfline.llm.grams import distinct_grams
 from shelfline.llm.suffixes import suffix_array
+from shelfline.llm.tables import stored, stores_result
 from shelfline.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, source string, copies string"
@@ -43,6 +44,22 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_only_tables_stored_on_the_way_are_deleted(spark):
+    kept = stored(spark.range(10), "kept")
+    inner = []
+
+    @stores_result
+    def doubled(rows):
+        inner.append(stored(rows.repartition(3).selectExpr("id * 2 as id"), "inner"))
+        return inner[0].where("id > 4")
+
+    result = doubled(kept)
+    assert sorted(r["id"] for r in result.collect()) == [6, 8, 10, 12, 14, 16, 18]
+    assert kept.count() == 10
+    with pytest.raises(Exception, match="(?i)does not exist|not.found"):
+        inner[0].collect()
+
+
 def test_suffix_array_orders_all_suffixes():
     rng = random.Random(2)
     for _ in range(100):
