@@ -6,18 +6,16 @@ generation; none calls back into Python.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.model import DAILY_RATE, MONEY, MONEY_SUM
 
-# Collation under which unique keys compare: case- and accent-blind, so that composed
-# and decomposed accents, and capitals, give equal values.
-FOLDED = "UNICODE_CI_AI"
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -100,6 +98,40 @@ def exact_count(c: str | Column) -> Column:
     return col(c).cast("decimal(20,0)")
 
 
+def _without_marks(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+
+
+@cache
+def _plain_letters() -> tuple[str, str, dict[str, str]]:
+    """Letters and what they compare as, one for one, and those that compare as several letters.
+
+    Follows the Unicode tables: canonical decomposition without combining marks, case folded.
+    """
+    single, plain, several = [], [], {}
+    for code in range(128, 0x10000):
+        letter = chr(code)
+        if unicodedata.combining(letter) or "\uac00" <= letter <= "\ud7a3":
+            continue
+        result = _without_marks(_without_marks(letter).casefold())
+        if result == letter:
+            continue
+        if len(result) == 1:
+            single.append(letter)
+            plain.append(result)
+        elif result:
+            several[letter] = result
+    return "".join(single), "".join(plain), several
+
+
 def folded(c: str | Column) -> Column:
-    """The value under the case- and accent-blind collation used for unique keys."""
-    return F.collate(col(c), FOLDED)
+    """The value as unique keys compare it: without accents and case, all other differences kept.
+
+    Korean syllables stay as they are written.
+    """
+    value = col(c)
+    single, plain, several = _plain_letters()
+    other = F.lower(F.translate(F.regexp_replace(value, r"\p{Mn}+", ""), single, plain))
+    spelled = F.create_map(*(F.lit(x) for pair in several.items() for x in pair))
+    other = F.array_join(F.transform(F.split(other, ""), lambda letter: F.coalesce(spelled[letter], letter)), "")
+    return F.when(value.rlike(r"^[\x00-\x7F]*\z"), F.lower(value)).otherwise(other)

@@ -135,6 +135,35 @@ SCHEMAS: dict[str, StructType] = {
         ("changed_at", TimestampType()),
         ("received_at", TimestampType()),
     ),
+    "book_updates": _schema(
+        ("seq", LongType()),
+        ("batch_id", LongType()),
+        ("op", StringType()),
+        ("book_id", LongType()),
+        ("title", StringType()),
+        ("isbn", StringType()),
+        ("author_id", LongType()),
+        ("category_id", LongType()),
+        ("publication_year", IntegerType()),
+        ("publisher", StringType()),
+        ("total_copies", IntegerType()),
+        ("available_copies", IntegerType()),
+        ("price", MONEY),
+        ("changed_at", TimestampType()),
+        ("received_at", TimestampType()),
+    ),
+    "new_staff": _schema(
+        ("seq", LongType()),
+        ("first_name", StringType()),
+        ("last_name", StringType()),
+        ("email", StringType()),
+        ("phone", StringType()),
+        ("position", StringType()),
+        ("hire_date", DateType()),
+        ("salary", MONEY),
+        ("changed_at", TimestampType()),
+        ("received_at", TimestampType()),
+    ),
     "desk_requests": _schema(
         ("request_id", LongType()),
         ("kind", StringType()),
@@ -150,7 +179,7 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# The nine stored tables; the other three are change feeds.
+# The nine stored tables; the others are feeds of changes.
 STORED_TABLES = (
     "categories",
     "authors",

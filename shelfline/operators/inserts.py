@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import folded
-from shelfline.model import EMAIL_PATTERN, FOREIGN_KEYS, MSG_INVALID_EMAIL, PRIMARY_KEYS, UNIQUE_KEYS
+from shelfline.model import (
+    EMAIL_PATTERN, FOREIGN_KEYS, MSG_INVALID_EMAIL, MSG_STOCK_ABOVE_TOTAL, MSG_STOCK_NEGATIVE, PRIMARY_KEYS, UNIQUE_KEYS,
+)
 from shelfline.operators.ingest import row_checks
-from shelfline.operators.integrity import apply_defaults, id_base
+from shelfline.operators.integrity import apply_defaults, distinct_changes, id_base
 from shelfline.operators.members import reasons_of
 
 
@@ -86,3 +88,31 @@ def insert_rows(
     added = judged.where(F.col("accepted")).withColumn(key, new_key).select(*existing.columns)
     rejected = judged.where(~F.col("accepted")).select(F.lit(table).alias("table_name"), order_col, "reasons")
     return InsertResult(answers, existing.unionByName(added), rejected)
+
+
+# How the book desk words the reasons of the general checks.
+BOOK_REASONS = {
+    "missing parent author_id": "unknown author",
+    "missing parent category_id": "unknown category",
+    "books_available_nonnegative": MSG_STOCK_NEGATIVE,
+    "books_available_within_total": MSG_STOCK_ABOVE_TOTAL,
+}
+
+
+def register_books(tables: Mapping[str, DataFrame], book_updates: DataFrame) -> InsertResult:
+    """Register the new titles of the book feed; ``created_at`` is when the change happened.
+
+    A negative number of available copies is reported alone, not also as above the total.
+    """
+    inserts = distinct_changes(book_updates.where(F.lower("op") == "insert"))
+    result = insert_rows(tables, "books", inserts, F.col("changed_at"))
+    negative = F.array_contains("reasons", "books_available_nonnegative")
+    told = F.filter("reasons", lambda r: ~(negative & (r == "books_available_within_total")))
+    names = F.create_map(*(F.lit(x) for pair in BOOK_REASONS.items() for x in pair))
+    worded = F.array_sort(F.transform(told, lambda r: F.coalesce(names[r], r)))
+    return InsertResult(result.answers.withColumn("reasons", worded), result.table, result.rejected.withColumn("reasons", worded))
+
+
+def register_staff(tables: Mapping[str, DataFrame], new_staff: DataFrame) -> InsertResult:
+    """Register new staff from their feed; ``created_at`` is when the change happened."""
+    return insert_rows(tables, "staff", distinct_changes(new_staff), F.col("changed_at"))

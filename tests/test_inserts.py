@@ -3,7 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfline.model import SCHEMAS
-from shelfline.operators.inserts import insert_rows
+from shelfline.functions.columns import folded
+from shelfline.operators.inserts import insert_rows, register_books
+from shelfline.plans import registration
 from shelfline.sources.tables import read_table
 
 from .conftest import scale_dir
@@ -60,3 +62,44 @@ def test_staff_registration_rejects_a_taken_email_ignoring_case(spark):
     result = insert_rows(tables, "staff", rows, F.lit(dt.datetime(2024, 1, 1)))
     got = {r.seq: (r.accepted, list(r.reasons)) for r in result.answers.collect()}
     assert got == {1: (False, ["duplicate email"]), 2: (True, []), 3: (False, ["missing hire_date"])}
+
+
+def test_unique_values_differ_by_more_than_accents_and_case(spark):
+    equal = [("é", "E"), ("e\u0301", "é"), ("Straße", "STRASSE"), ("ΟΔΟΣ", "οδός"), ("ᾳ", "α"), ("A b", "a B"), ("", "")]
+    different = [("ø", "o"), ("ł", "l"), ("æ", "ae"), ("a\u200b", "a"), ("a ", "a"), ("ı", "i"), ("a\n", "a")]
+    rows = spark.createDataFrame(equal + different, "x string, y string")
+    assert [r[0] for r in rows.select(folded("x") == folded("y")).collect()] == [True] * len(equal) + [False] * len(different)
+
+
+def test_new_titles_get_the_desk_reasons(spark):
+    folder = scale_dir("odd")
+    tables = {n: read_table(spark, folder, n) for n in NAMES}
+    day = dt.datetime(2025, 1, 1)
+    # Made-up books for the test.
+    rows = [
+        (1, "Insert", "Kept", "9990000000001", None, 2, 2, day),
+        (1, "Insert", "Kept", "9990000000001", None, 2, 2, day),
+        (2, "insert", "Unknown author", "9990000000002", 10**12, 1, 5, day),
+        (3, "insert", "Negative", "9990000000003", None, -3, -1, day),
+        (4, "insert", "No counts", "9990000000001", None, None, None, day),
+        (5, "update", "No insert", "9990000000005", None, 1, 1, day),
+    ]
+    schema = "seq long, op string, title string, isbn string, author_id long, total_copies int, available_copies int, changed_at timestamp"
+    answers = register_books(tables, spark.createDataFrame(rows, schema)).answers.collect()
+    assert {r.seq: r.reasons for r in answers} == {
+        1: [],
+        2: ["Available copies cannot exceed total copies", "unknown author"],
+        3: ["Available copies cannot be negative"],
+        4: ["duplicate isbn"],
+    }
+    assert len(answers) == 4
+
+
+def test_registration_answers_each_row_once_and_alike_on_a_rerun(spark):
+    folder = scale_dir("odd")
+    for job, feed in ((registration.register_books, "book_updates"), (registration.register_staff, "new_staff")):
+        rows = read_table(spark, folder, feed)
+        wanted = rows.where("lower(op) = 'insert'") if feed == "book_updates" else rows
+        first, again = job(spark, folder), job(spark, folder)
+        assert first.count() == wanted.select("seq").distinct().count() > 0
+        assert first.exceptAll(again).count() == 0 and first.where("accepted").count() > 0
