@@ -39,21 +39,35 @@ def test_apply_loan_updates_matches_sequential_model(spark, scale):
     assert not diffs, diffs[:5]
 
 
-def test_small_chunks_give_the_same_fold(spark):
+def test_small_chunks_give_the_same_fold(spark, tmp_path):
     """Cutting each loan's changes into many chunks must not change the outcome."""
-    folder = scale_dir("odd")
-    t = open_tables(spark, folder)
+    t = open_tables(spark, scale_dir("odd"))
+    changes = t["loan_updates"].dropDuplicates(["seq"])
+    stored = []
+
+    def store(df, name):
+        stored.append(name)
+        df.write.parquet(f"{tmp_path}/{len(stored)}")
+        return spark.read.parquet(f"{tmp_path}/{len(stored)}")
+
+    def outcomes(width):
+        stored_before = len(stored)
+        result = loan_changes.apply_loan_updates(t["loans"], t["books"], t["fines"], changes, materialise=store, chunk_width=width)
+        return sorted(result.outcomes.collect(), key=lambda r: r.seq), stored[stored_before:]
+
+    whole, names = outcomes(100_000)
+    assert not any("chunks" in n for n in names)
+    cut, names = outcomes(4)
+    assert any("first_chunks" in n for n in names)
+    assert cut == whole
+
+
+def test_loan_rules_run_without_python(spark, capsys):
+    t = open_tables(spark, scale_dir("odd"))
     changes = t["loan_updates"].dropDuplicates(["seq"])
-    import shelfline.operators.chains as chains
-
-    wide = loan_changes.apply_loan_updates(t["loans"], t["books"], t["fines"], changes).outcomes
-    old = chains.DEFAULT_WIDTH
-    try:
-        chains.DEFAULT_WIDTH = 7
-        narrow = loan_changes.apply_loan_updates(t["loans"], t["books"], t["fines"], changes).outcomes
-        assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
-    finally:
-        chains.DEFAULT_WIDTH = old
+    loan_changes.apply_loan_updates(t["loans"], t["books"], t["fines"], changes, materialise=lambda df, name: df).outcomes.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Python" not in plan and "Pandas" not in plan
 
 
 HAND_CASES = [
