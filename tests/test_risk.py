@@ -16,15 +16,19 @@ def _log_loss(rows):
 
 
 def test_model_beats_the_base_rate_on_held_out_returns(spark):
-    folder = scale_dir("sf0.01")
+    """Held-out loans lose their return before any feature is computed."""
+    folder = scale_dir("sf0.1")
     loans, books, members, fines = (read_table(spark, folder, n) for n in ("loans", "books", "members", "fines"))
-    rows = risk.features(loans, books, members, fines).where(F.col("late").isNotNull())
-    held_out = F.abs(F.xxhash64("loan_id")) % 5 == 0
-    train, test = rows.where(~held_out), rows.where(held_out)
-    model = risk.fit(train)
-    base = train.agg(F.avg("late")).first()[0]
-    scored = [(r.late, r.late_risk) for r in risk.score(model, test).select("late", "late_risk").collect()]
-    assert len(scored) > 100
+    since = risk.cut_off(loans)
+    held_out = (F.col("loan_date") >= F.lit(since)) & F.col("return_date").isNotNull() & (F.abs(F.xxhash64("loan_id")) % 3 == 0)
+    truth = loans.where(held_out).select("loan_id", (F.col("return_date") > F.col("due_date")).cast("double").alias("truth"))
+    hidden = loans.withColumn("return_date", F.when(~F.coalesce(held_out, F.lit(False)), F.col("return_date")))
+    hidden_fines = fines.join(truth, "loan_id", "left_anti")
+    result = risk.late_return_risk(hidden, books, members, hidden_fines, lambda rows: rows.persist())
+    scored = [(r.truth, r.late_risk) for r in result.scores.join(truth.where("truth is not null"), "loan_id").collect()]
+    known = hidden.where((F.col("loan_date") >= F.lit(since)) & F.col("return_date").isNotNull())
+    base = known.agg(F.avg((F.col("return_date") > F.col("due_date")).cast("double"))).first()[0]
+    assert len(scored) > 1000
     assert _log_loss(scored) < _log_loss([(y, base) for y, _ in scored])
 
 
