@@ -10,7 +10,8 @@ with the names of every rule it breaks and its full image as JSON. The rules are
   declared length, and the six row checks pass (an unknown comparison passes);
 * unique keys hold under case- and accent-blind comparison: a row whose value equals
   that of a smaller id is a duplicate;
-* every non-null reference has a kept parent row.
+* every non-null reference has a kept parent row; a parent that is itself in quarantine is
+  told apart from one that does not exist.
 
 Per-row rules are one projection; keys and references are joins and grouped minima, so
 no key's rows are ever gathered in one task.
@@ -18,6 +19,7 @@ no key's rows are ever gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,10 +61,17 @@ class TableCheck:
     quarantined: DataFrame  # table_name, row_key, reasons, row
 
 
-def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> TableCheck:
+def check_table(
+    table: str,
+    raw: DataFrame,
+    parents: dict[str, DataFrame],
+    raw_parents: dict[str, DataFrame],
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> TableCheck:
     """Split one raw table into kept rows and quarantined rows with reasons.
 
-    ``parents`` maps each referenced table to its kept rows.
+    ``parents`` maps each referenced table to its kept rows, ``raw_parents`` to all of its
+    rows. ``store`` keeps the checked rows, from which both parts are read.
     """
     key = PRIMARY_KEYS[table]
     columns = raw.columns
@@ -78,10 +87,17 @@ def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Ta
     for fk in FOREIGN_KEYS:
         if fk.child != table:
             continue
-        flag = f"__has_{fk.column}"
-        parent_keys = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct()
-        rows = rows.join(parent_keys.withColumn(flag, F.lit(True)), fk.column, "left")
+        flag = f"__kept_{fk.column}"
+        found = F.col(fk.parent_key).alias(fk.column)
+        parent_keys = (
+            raw_parents[fk.parent].select(found, F.lit(False).alias(flag))
+            .unionByName(parents[fk.parent].select(found, F.lit(True).alias(flag)))
+            .groupBy(fk.column)
+            .agg(F.max(flag).alias(flag))
+        )
+        rows = rows.join(parent_keys, fk.column, "left")
         extra.append((f"missing parent {fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+        extra.append((f"quarantined parent {fk.column}", ~F.col(flag)))
 
     rows = rows.withColumn("__reasons", F.concat(F.col("__reasons"), _reasons(extra)))
 
@@ -100,11 +116,12 @@ def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Ta
         repeated.append((f"duplicate {column}", F.col(key) > F.col(f"__first_{column}")))
     if repeated:
         rows = rows.withColumn("__reasons", F.concat(F.col("__reasons"), _reasons(repeated)))
+    rows = store(rows.select(*columns, "__reasons"))
     kept = rows.where(F.size("__reasons") == 0).select(*columns)
     quarantined = rows.where(F.size("__reasons") > 0).select(
         F.lit(table).alias("table_name"),
         F.col(key).cast("string").alias("row_key"),
         F.col("__reasons").alias("reasons"),
-        F.to_json(F.col("__image")).alias("row"),
+        F.to_json(image).alias("row"),
     )
     return TableCheck(kept, quarantined)

@@ -2,6 +2,7 @@
 
 Tables are checked parents first; each kept table is written into the new snapshot and
 read back, so its children's reference checks join against files, not a recomputation.
+Each table is checked once; its checked rows stay in ``_work``.
 Quarantined rows go to ``_quarantine`` beside the tables. The completion marker is
 written last.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.model import FOREIGN_KEYS
 from shelfline.operators.ingest import LOAD_ORDER, check_table
+from shelfline.plans.loans import materialise
 from shelfline.session import new_run_dir
 from shelfline.sources import snapshot
 from shelfline.sources.tables import read_table
@@ -26,8 +28,14 @@ def ingest_tables(spark: SparkSession, folder: str, out: str | None = None) -> D
     summary = []
     for table in LOAD_ORDER:
         raw = read_table(spark, folder, table)
-        parents = {fk.parent: kept[fk.parent] for fk in FOREIGN_KEYS if fk.child == table}
-        result = check_table(table, raw, parents)
+        parents = [fk.parent for fk in FOREIGN_KEYS if fk.child == table]
+        result = check_table(
+            table,
+            raw,
+            {name: kept[name] for name in parents},
+            {name: read_table(spark, folder, name) for name in parents},
+            lambda rows: materialise(spark, rows, f"{out}/_work/{table}"),
+        )
         path = f"{out}/{table}.parquet"
         snapshot.write_table(
             result.kept, path, snapshot.PARTITION_COLUMNS.get(table), snapshot.SORT_COLUMNS.get(table)

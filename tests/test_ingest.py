@@ -33,3 +33,8 @@ def test_ingest_keeps_only_rows_that_pass_every_rule(spark):
     quarantine = spark.read.parquet(os.path.join(out, "_quarantine", "*.parquet"))
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert sum(r.rows_quarantined for r in summary.values()) > 0
+    reasons = {r[0] for r in quarantine.select(F.explode("reasons")).distinct().collect()}
+    assert "quarantined parent member_id" in reasons
+    lost = quarantine.where(F.array_contains("reasons", "missing parent member_id") & (F.col("table_name") == "loans"))
+    lost = lost.select(F.get_json_object("row", "$.member_id").cast("long").alias("member_id"))
+    assert lost.join(read_table(spark, folder, "members"), "member_id").count() == 0
