@@ -13,13 +13,18 @@ from shelfline.llm.contamination import find_contamination
 from shelfline.llm.mixing import mix_sources
 from shelfline.llm.shared_lines import delete_repeated_lines
 from shelfline.llm.similarity import group_similar
-from shelfline.llm.tables import read, stored
+from shelfline.llm.tables import read, small_side, stored
 from shelfline.llm.toxicity import score_toxicity, trained_lexicon
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti")
+    """The documents whose id is not in ``ids``; rows without an id stay.
+
+    The ids are stored and counted first. Up to a fixed number they are broadcast, so that the
+    texts are not shuffled.
+    """
+    left_out = stored(ids.select("doc_id").where("doc_id is not null").distinct(), "left-out")
+    return docs.join(small_side(left_out), "doc_id", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
