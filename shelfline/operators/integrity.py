@@ -38,7 +38,6 @@ TABLE_DEFAULTS = {
     "fines": {"payment_status": "Unpaid"},
     "reservations": {"status": "Pending"},
 }
-MEMBER_DEFAULTS = TABLE_DEFAULTS["members"]
 
 
 def distinct_changes(feed: DataFrame, key: str = "seq") -> DataFrame:
@@ -52,11 +51,6 @@ def member_inserts(t: Tables) -> DataFrame:
     return distinct_changes(feed)
 
 
-def member_updates_only(t: Tables) -> DataFrame:
-    feed = t["member_updates"].where(F.lower(F.col("op")) == "update")
-    return distinct_changes(feed)
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for df in frames[1:]:
@@ -211,12 +205,6 @@ def row_rules() -> dict[str, tuple[tuple[str, Column], ...]]:
     }
 
 
-def row_rule_failures(df: DataFrame, table: str) -> Column:
-    """Names of the row checks a row breaks; an unknown (null) comparison passes."""
-    names = F.array(*[F.when(~rule, F.lit(name)) for name, rule in row_rules()[table]])
-    return F.filter(names, lambda x: x.isNotNull())
-
-
 def check_row_rules(t: Tables) -> DataFrame:
     """Rows breaking the six declared row checks."""
     frames = []
