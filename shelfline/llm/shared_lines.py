@@ -1,155 +1,117 @@
 """Delete passages that a document shares line for line with an earlier one.
 
-Documents with a longer line in common are paired: each line's first document with all later
-ones, so a line in very many documents gives no more pairs than it has occurrences. The lines
-that both documents of a pair hold are aligned by patience diff: lines that correspond one to
-one, of which the longest series in equal order is found first. Where such lines follow each
-other in both documents and make up enough words, they are deleted from the later document;
-then the same is done with blocks that were moved.
+A passage is a run of lines with enough words together, blank lines left out. From each line on,
+and up to each line, the shortest such run is hashed. Every line of a longer shared passage is in
+one of these runs, and equal passages are cut into equal runs, so a line is deleted exactly if a
+run around it also stands in a document of smaller id. No pairs of documents are compared: the
+work grows with the number of lines, however many documents share one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from hashlib import blake2b
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import read, stored, stores_result
+from shelfline.llm.tables import map_arrow, read, small_side, stored, stores_result
 
 MIN_WORDS = 10
 
 
-def longest_increasing(values: list[int]) -> list[int]:
-    """Places of a longest strictly increasing series, by patience sorting."""
-    tops: list[int] = []
-    at: list[int] = []
-    before: list[int] = []
-    for place, value in enumerate(values):
-        pile = bisect_left(tops, value)
-        if pile == len(tops):
-            tops.append(value)
-            at.append(place)
-        else:
-            tops[pile], at[pile] = value, place
-        before.append(at[pile - 1] if pile else -1)
-    series, place = [], at[-1] if at else -1
-    while place >= 0:
-        series.append(place)
-        place = before[place]
-    return series[::-1]
-
-
-def common_blocks(lines: list[int], others: list[int], words: list[int], min_words: int = MIN_WORDS) -> list[int]:
-    """Lines of the later document in common blocks of at least ``min_words`` words.
-
-    ``lines`` (increasing) correspond one to one to ``others``, lines of the earlier document.
-    First come the blocks of the longest series in equal order, then those that were moved.
-    """
-    series = longest_increasing(others)
-    in_series = set(series)
-    deleted = []
-    for places in (series, [k for k in range(len(lines)) if k not in in_series]):
-        start = 0
-        for i in range(1, len(places) + 1):
-            a, b = places[i - 1], places[i] if i < len(places) else None
-            if b is None or lines[b] != lines[a] + 1 or others[b] != others[a] + 1:
-                block = places[start:i]
-                if sum(words[k] for k in block) >= min_words:
-                    deleted += [lines[k] for k in block]
-                start = i
-    return deleted
-
-
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, words, key, nth``: each line's place, size, hash and repetition in its text."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    content = F.trim("content")
-    same = Window.partitionBy("doc_id", "key").orderBy("line")
-    return lines.select(
-        "doc_id", "line", F.when(content == "", 0).otherwise(F.size(F.split(content, r"\s+"))).alias("words"), F.xxhash64(content).alias("key")
-    ).withColumn("nth", F.row_number().over(same))
-
-
-def matching_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``later, earlier, line, other, words``: lines that paired documents have in common."""
-    lines = numbered_lines(docs)
-    spread = lines.where("nth = 1").groupBy("key").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
-    shared = stored(lines.join(spread.where("earlier < last"), "key"), "shared-lines")
-    seeds = shared.where((F.col("words") >= min_words) & (F.col("doc_id") > F.col("earlier")))
-    short = _short_blocks(shared, min_words)
-    pairs = seeds.select(F.col("doc_id").alias("later"), "earlier").unionByName(short).distinct()
-    lines = shared.select("doc_id", "line", "words", "key", "nth")
-    later = pairs.join(lines.withColumnRenamed("doc_id", "later"), "later")
-    earlier = lines.select(F.col("doc_id").alias("earlier"), "key", "nth", F.col("line").alias("other"))
-    return later.join(earlier, ["earlier", "key", "nth"]).select("later", "earlier", "line", "other", "words")
-
-
-def _short_blocks(shared: DataFrame, min_words: int) -> DataFrame:
-    """Pairs through two neighbouring lines that are long enough only together."""
-    after = Window.partitionBy("doc_id").orderBy("line")
-    both = shared.select("doc_id", "line", "words", "key", F.lead("line").over(after).alias("next"), F.lead("words").over(after).alias("more"), F.lead("key").over(after).alias("key2"))
-    both = both.where((F.col("next") == F.col("line") + 1) & (F.greatest("words", "more") < min_words) & (F.col("words") + F.col("more") >= min_words))
-    both = both.select("doc_id", F.xxhash64("key", "key2").alias("two")).distinct()
-    first = both.groupBy("two").agg(F.min("doc_id").alias("earlier"))
-    return both.join(first, "two").where("doc_id > earlier").select(F.col("doc_id").alias("later"), "earlier")
+def shortest_runs(words: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """``(first, end)`` of the shortest runs of at least ``min_words`` from each line on and up to each line."""
+    found = set()
+    end = total = 0
+    for first, size in enumerate(words):
+        while end < len(words) and total < min_words:
+            total += words[end]
+            end += 1
+        if total < min_words:
+            break
+        found.add((first, end))
+        total -= size
+    first, total = len(words), 0
+    for end in range(len(words), 0, -1):
+        while first and total < min_words:
+            first -= 1
+            total += words[first]
+        if total < min_words:
+            break
+        found.add((first, end))
+        total -= words[end - 1]
+    return sorted(found)
+
+
+def runs_of_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, run, after, first, end``: hash and lines of each run; blank lines from ``after`` to ``first`` precede it."""
+
+    def cut(batch):
+        columns = {"doc_id": [], "run": [], "after": [], "first": [], "end": []}
+        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            lines = [line.strip(" ") for line in (text.as_py() or "").split("\n")]
+            sizes = [len(line.split()) for line in lines]
+            places = [i for i, size in enumerate(sizes) if size]
+            for first, end in shortest_runs([sizes[i] for i in places], min_words):
+                content = "\n".join([lines[i] for i in places[first:end]]).encode("utf-8", "surrogatepass")
+                columns["doc_id"].append(doc)
+                columns["run"].append(int.from_bytes(blake2b(content, digest_size=8).digest(), "big", signed=True))
+                columns["after"].append(places[first - 1] + 1 if first else 0)
+                columns["first"].append(places[first])
+                columns["end"].append(places[end - 1] + 1 if end < len(places) else len(lines))
+        return columns
+
+    return map_arrow(docs.where("doc_id is not null").select("doc_id", "text"), cut, "doc_id long, run long, after int, first int, end int")
+
+
+def covered_lines(runs: list[dict[str, int]]) -> list[bool]:
+    """For each line up to the last run's end, whether a run covers it or it is blank between covered ones."""
+    covered = np.zeros(max(run["end"] for run in runs), bool)
+    for run in sorted(runs, key=lambda run: run["first"]):
+        joins = run["after"] == 0 or covered[run["after"] - 1]
+        covered[run["after"] if joins else run["first"] : run["end"]] = True
+    return covered.tolist()
 
 
 @stores_result
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, line`` of all lines to delete."""
-    names = ["later", "earlier", "line", "other", "words"]
-
-    def align(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            if not table.num_rows:
-                continue
-            later, earlier = table["later"].to_numpy(), table["earlier"].to_numpy()
-            starts = np.flatnonzero(np.append(True, (later[1:] != later[:-1]) | (earlier[1:] != earlier[:-1])))
-            yield blocks_of(table.slice(0, starts[-1]), starts)
-            held = table.slice(starts[-1])
-        if held is not None:
-            yield blocks_of(held, np.zeros(1, int))
-
-    def blocks_of(table, starts):
-        later, lines, others, words = (table[c].to_pylist() for c in ("later", "line", "other", "words"))
-        docs_, deleted = [], []
-        for a, b in zip(starts, [*starts[1:], len(lines)]):
-            found = common_blocks(lines[a:b], others[a:b], words[a:b], min_words)
-            deleted += found
-            docs_ += later[a : a + 1] * len(found)
-        return pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(deleted, pa.int32())], ["doc_id", "line"])
-
-    matches = matching_lines(docs, min_words).select(*names)
-    in_order = matches.repartition("later").sortWithinPartitions("later", "earlier", "line")
-    return in_order.mapInArrow(align, "doc_id long, line int").distinct()
+    """``doc_id, repeated``: for each line of a document, whether to delete it; lines after the last such one are left out."""
+    runs = stored(runs_of_lines(docs, min_words), "line-runs")
+    spread = runs.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    shared = stored(spread.where("earliest < latest").select("run", "earliest"), "shared-runs")
+    again = runs.join(small_side(shared), "run").where("doc_id > earliest")
+    of_doc = again.groupBy("doc_id").agg(F.collect_set(F.struct("after", "first", "end")).alias("runs"))
+
+    def cover(batch):
+        return {"doc_id": batch.column("doc_id"), "repeated": [covered_lines(runs_) for runs_ in batch.column("runs").to_pylist()]}
+
+    return map_arrow(of_doc, cover, "doc_id long, repeated array<boolean>")
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the passages that also stand in a document of smaller id.
 
     Adds ``n_lines`` and ``n_removed`` (columns of these names are replaced). A line is what
-    stands between line feeds, compared without spaces at its ends. The first document keeps
-    every passage; a later copy may end up with an empty text. Null texts stay null, and rows
-    without an id stay as they are. Rows with equal ids count as one document and lose the same
-    lines. Other columns are passed on.
+    stands between line feeds, compared without spaces at its ends. Blank lines do not count in
+    comparisons; they are deleted if the lines around them are. The first document keeps every
+    passage, also repeated ones; a later document loses all its copies and may end up with an
+    empty text. Null texts stay null, and rows without an id stay as they are. Rows with equal ids
+    count as one document and lose the same lines. Other columns are passed on.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed", "doc_id")]
     ids = docs.select(F.col("doc_id").cast("long"), *(F.col(f"`{c}`") for c in kept))
-    deleted = repeated_lines(ids.select("doc_id", "text"), min_words).groupBy("doc_id").agg(F.collect_list("line").alias("_deleted"))
+    deleted = repeated_lines(ids.select("doc_id", "text"), min_words).withColumnRenamed("repeated", "_repeated")
     lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_deleted")
-    text = F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return ids.join(deleted, "doc_id", "left").select(
+    left = F.filter(lines, lambda _, i: ~F.coalesce(F.get("_repeated", i), F.lit(False)))
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    n_lines = F.coalesce(F.greatest(F.size(lines), F.lit(0)), F.lit(0)).cast("long")
+    # What is deleted grows with the corpus, so it is shuffled at every size instead of broadcast.
+    return ids.join(deleted.hint("merge"), "doc_id", "left").select(
         "doc_id",
         *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in kept),
-        F.coalesce(F.greatest(F.size(lines), F.lit(0)), F.lit(0)).cast("long").alias("n_lines"),
-        F.greatest(F.size("_deleted"), F.lit(0)).cast("long").alias("n_removed"),
+        n_lines.alias("n_lines"),
+        F.greatest(F.size(F.filter("_repeated", lambda gone: gone)), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

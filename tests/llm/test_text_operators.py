@@ -121,7 +121,38 @@ def test_line_dedup_keeps_the_first_passage(docs, texts, empty):
     assert rows[39]["text"] == "\n".join(texts[39].split("\n")[::2])
     assert rows[0]["text"] is None and rows[4]["text"] == texts[4] and rows[len(texts) - 1]["text"] == ""
     assert shared_lines.delete_repeated_lines(empty).count() == 0
-    assert sorted(shared_lines.common_blocks([0, 1, 2, 3], [2, 3, 0, 1], [6] * 4, 10)) == [0, 1, 2, 3]
+
+
+def without_repeated_lines(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shared_lines.delete_repeated_lines(frame).orderBy("doc_id").collect()
+    assert all(r["n_lines"] - r["n_removed"] == len(r["text"].split("\n")) or not r["text"] for r in rows)
+    return [r["text"] for r in rows]
+
+
+def test_line_dedup_finds_passages_of_short_lines(spark):
+    rng = random.Random(11)
+    verse, spaced = [sentence(rng, 4) for _ in range(20)], [sentence(rng, 8) for _ in range(4)]
+    blocks = [sentence(rng, 6) for _ in range(4)]
+    texts = ["\n".join(verse), "\n\n".join(spaced), "\n".join(blocks)]
+    later = ["\n".join(["mine", *verse, "own"]), "\n\n".join(spaced), "\n".join(blocks[2:] + blocks[:2]), "\n".join(["a", *verse[:2], "b"])]
+    assert without_repeated_lines(spark, texts + later) == [*texts, "mine\nown", "", "", later[3]]
+
+
+def test_line_dedup_matches_comparing_all_blocks(spark):
+    rng = random.Random(13)
+    pool = [sentence(rng, n) for n in (1, 2, 3, 4, 5, 6, 9, 12)]
+    docs = [[rng.choice(pool) for _ in range(rng.randrange(1, 14))] for _ in range(25)]
+    expected = []
+    for i, lines in enumerate(docs):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                block = lines[a:b]
+                if len(" ".join(block).split()) >= 10 and any(block == x[k : k + b - a] for x in docs[:i] for k in range(len(x))):
+                    gone.update(range(a, b))
+        expected.append("\n".join(x for k, x in enumerate(lines) if k not in gone))
+    assert without_repeated_lines(spark, ["\n".join(x) for x in docs]) == expected
 
 
 def test_links_match_all_cosines(spark, monkeypatch):
