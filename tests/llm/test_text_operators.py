@@ -139,6 +139,13 @@ def test_line_dedup_finds_passages_of_short_lines(spark):
     assert without_repeated_lines(spark, texts + later) == [*texts, "mine\nown", "", "", later[3]]
 
 
+def test_line_dedup_deletes_every_later_copy(spark):
+    rng = random.Random(12)
+    long, a, b, often = sentence(rng, 13), sentence(rng, 4), sentence(rng, 4), sentence(rng, 3)
+    texts = [f"{long}\n{often}\nx\n{a}\n{often}\n{b}", f"{long}\ny\n{long}\nz\n\n{a}\n{often}\n{b}\n", f"{long}2\n{long}2"]
+    assert without_repeated_lines(spark, texts) == [texts[0], "y\nz\n", texts[2]]
+
+
 def test_line_dedup_matches_comparing_all_blocks(spark):
     rng = random.Random(13)
     pool = [sentence(rng, n) for n in (1, 2, 3, 4, 5, 6, 9, 12)]
