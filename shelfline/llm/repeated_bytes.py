@@ -4,7 +4,8 @@ A string of 400 bytes is repeated exactly if it is a common prefix of two neighb
 sorted order of all suffixes. That order is built in shards. Every window of 400 bytes has an
 anchor, the place in it with the smallest hash of a few bytes, so equal windows have equal
 anchors and go to the same shard. Windows whose surroundings of the anchor occur only once
-cannot be repeated and stay behind; equal pieces of text enter a shard once.
+cannot be repeated and stay behind; equal pieces of text enter a shard once. Anchors with more
+runs than a shard should hold are split into single windows, which are compared by their hashes.
 
 1. Cut each text into runs of windows with a common anchor; find repeats inside the text.
 2. Keep the runs of which the 200 bytes before or after the anchor occur again.
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.grams import run_hashes
 from shelfline.llm.suffixes import suffix_array
-from shelfline.llm.tables import map_arrow, read, stored, stores_result
+from shelfline.llm.tables import map_arrow, read, small_side, stored, stores_result
 
 LENGTH = 400
 SEED = 16
 SHARD_BYTES = 2_000_000
+DOCS_AT_ONCE = 100
 
 
 def windows_of(letters: np.ndarray, length: int) -> np.ndarray:
@@ -123,22 +125,43 @@ def occurring_again(runs: DataFrame) -> DataFrame:
 
 
 def texts_of_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``seed, doc, first, text``: the bytes that the windows of each run cover."""
+    """``seed, doc, first, text``: the bytes that the windows of each run cover.
+
+    If the runs of a seed could exceed ``SHARD_BYTES``, each of their windows is a row instead,
+    with its hash as ``seed`` and no ``text``.
+    """
 
     def slice_texts(batch):
         columns = {"seed": [], "doc": [], "first": [], "text": []}
         for doc, text, runs_ in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("runs").to_pylist()):
             letters = text.as_py().encode("utf-8", "surrogatepass")
             for run in runs_:
+                covered = letters[run["first"] : run["last"] + length]
+                if run["frequent"]:
+                    windows = windows_of(np.frombuffer(covered, np.uint8), length).view(np.int64).tolist()
+                    columns["seed"] += windows
+                    columns["doc"] += [doc] * len(windows)
+                    columns["first"] += range(run["first"], run["last"] + 1)
+                    columns["text"] += [None] * len(windows)
+                    continue
                 columns["seed"].append(run["seed"])
                 columns["doc"].append(doc)
                 columns["first"].append(run["first"])
-                columns["text"].append(letters[run["first"] : run["last"] + length])
+                columns["text"].append(covered)
         return columns
 
-    of_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "seed")).alias("runs"))
+    frequent = stored(runs.groupBy("seed").count().where(F.col("count") > SHARD_BYTES // (2 * length)), "frequent-anchors")
+    runs = runs.join(small_side(frequent.select("seed", F.lit(True).alias("frequent"))), "seed", "left")
+    of_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "seed", "frequent")).alias("runs"))
     both = docs.join(of_doc, "doc").select("doc", "text", "runs")
-    return map_arrow(both, slice_texts, "seed long, doc long, first int, text binary")
+    arrow = pa.schema([("seed", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("text", pa.binary())])
+
+    def slice_some(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                yield pa.RecordBatch.from_pydict(slice_texts(batch.slice(start, DOCS_AT_ONCE)), arrow)
+
+    return both.mapInArrow(slice_some, "seed long, doc long, first int, text binary")
 
 
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -167,8 +190,17 @@ def spans_in_shards(texts: DataFrame, length: int) -> DataFrame:
     def search(batches):
         shard: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
         size, current = 0, None
+        window, held = None, []
         for batch in batches:
+            again = []
             for seed, doc, first, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if text is None:
+                    if seed == window:
+                        again += [*held, (doc, first, first + length)]
+                        held = []
+                    else:
+                        window, held = seed, [(doc, first, first + length)]
+                    continue
                 if seed != current and size >= SHARD_BYTES:
                     yield spans_of(shard)
                     shard, size = {}, 0
@@ -176,6 +208,7 @@ def spans_in_shards(texts: DataFrame, length: int) -> DataFrame:
                 places = shard.setdefault(seed, {}).setdefault(text, [])
                 size += 0 if places else len(text)
                 places.append((doc, first))
+            yield as_batch(again)
         yield spans_of(shard)
 
     def spans_of(shard):
@@ -184,7 +217,9 @@ def spans_in_shards(texts: DataFrame, length: int) -> DataFrame:
         rows = [(doc, first, windows) for (_, places), windows in zip(single, found) if len(places) == 1 for doc, first in places]
         equal = [(t, p) for texts_ in shard.values() for t, p in texts_.items() if len(p) > 1]
         rows += [(doc, first, np.arange(len(t) - length + 1)) for t, places in equal for doc, first in places]
-        spans = [(doc, a, b) for doc, first, windows in rows for a, b in joined_spans(first + windows, length)]
+        return as_batch([(doc, a, b) for doc, first, windows in rows for a, b in joined_spans(first + windows, length)])
+
+    def as_batch(spans):
         return pa.RecordBatch.from_arrays(
             [pa.array([s[i] for s in spans], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["doc", "first", "last"]
         )
@@ -192,12 +227,27 @@ def spans_in_shards(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("seed").sortWithinPartitions("seed").mapInArrow(search, "doc long, first int, last int")
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """``spans`` with most of those that overlap or touch joined, so that a text has few."""
+
+    def merge(batches):
+        for batch in batches:
+            doc, first, last = (c.to_numpy() for c in batch.columns)
+            if len(doc):
+                starts = np.append(0, np.flatnonzero((doc[1:] != doc[:-1]) | (first[1:] > last[:-1])) + 1)
+                columns = [doc[starts], first[starts], np.maximum.reduceat(last, starts)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
+
+    in_order = spans.select("doc", "first", "last").repartition("doc").sortWithinPartitions("doc", "first")
+    return in_order.mapInArrow(merge, "doc long, first int, last int")
+
+
 @stores_result
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc, first, last`` (exclusive) of bytes to remove; spans may overlap."""
     runs = runs_to_compare(docs, length)
     across = spans_in_shards(texts_of_runs(docs, runs.where("seed is not null"), length), length)
-    return runs.where("seed is null").select("doc", "first", "last").unionByName(across)
+    return merged_spans(runs.where("seed is null").select("doc", "first", "last").unionByName(across))
 
 
 @stores_result

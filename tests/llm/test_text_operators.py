@@ -67,7 +67,7 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(np.array(text), 4, 400).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_match_counting_all_strings(docs, texts, empty):
+def compare_with_counting_all_strings(docs, texts):
     length = 400
     data = [(t or "").encode() for t in texts]
     counts = Counter(t[i : i + length] for t in data for i in range(len(t) - length + 1))
@@ -80,9 +80,27 @@ def test_repeated_bytes_match_counting_all_strings(docs, texts, empty):
         assert bytes(row["kept"]) == bytes(b for b, c in zip(text, covered) if not c)
         assert (row["n_bytes"], row["n_removed"]) == (len(text), covered.sum())
         assert row["n_spans"] == (np.diff(np.append(0, covered.astype(int))) == 1).sum()
+
+
+def test_repeated_bytes_match_counting_all_strings(docs, texts, empty):
+    compare_with_counting_all_strings(docs, texts)
     assert repeated_bytes.remove_repeats(empty).count() == 0
 
 
+def test_frequent_anchors_are_split_into_bounded_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 40_000)
+    rng = random.Random(21)
+    footer, longer = sentence(rng, 50)[:230], sentence(rng, 150)[:600]
+    texts = [f"{sentence(rng, 120)} {footer} {sentence(rng, 120)}" for _ in range(150)]
+    texts += [f"{sentence(rng, 20)} {longer} {sentence(rng, 20)}" for _ in range(120)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = frame.selectExpr("doc_id as doc", "text")
+    runs = repeated_bytes.runs_to_compare(docs, 400).where("seed is not null")
+    shards = repeated_bytes.texts_of_runs(docs, runs, 400).groupBy("seed").agg({"text": "count"}).toDF("seed", "n")
+    assert runs.groupBy("seed").count().agg({"count": "max"}).first()[0] > 50 >= shards.agg({"n": "max"}).first()[0]
+    compare_with_counting_all_strings(frame, texts)
+
+
 def test_similar_groups_match_comparing_all_pairs(docs, texts, empty):
     sets = [set(distinct_grams(t).tolist()) for t in texts]
     group = list(range(len(texts)))
