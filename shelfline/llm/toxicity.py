@@ -25,7 +25,8 @@ PER_CLASS = 5_000
 FOLDS, HELD_OUT = 5, 0
 PREFIXES = (4, 5, 6)
 LONGEST_WORD = 24
-MAX_ENTRIES = 5_000
+MIN_DOCUMENTS = 3
+CHANCE = 1e-4
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "idiot savant")
 
 # Letters of other alphabets that look like Latin ones, and the letters that digits and signs stand for.
@@ -101,12 +102,19 @@ def candidate_entries(folded: str) -> set[str]:
     return out
 
 
+def chance_of(entry_toxic: int, entry_clean: int, toxic: int, clean: int) -> float:
+    """Probability that an entry as frequent in both classes is in so few clean documents, of all that hold it."""
+    n, share = entry_toxic + entry_clean, toxic / (toxic + clean)
+    return sum(math.exp(math.log(math.comb(n, k)) + k * math.log(1 - share) + (n - k) * math.log(share)) for k in range(entry_clean + 1))
+
+
 def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Entries that are far more frequent in toxic documents, weighted by the log of the ratio.
 
-    ``sample`` holds ``text`` and ``label`` (1: toxic). Counting is distributed; at most
-    ``MAX_ENTRIES`` entries and two figures a document come to the driver. A sample without
-    both classes gives an empty lexicon, by which every text scores low.
+    ``sample`` holds ``text`` and ``label`` (1: toxic). An entry may be rare, as long as its
+    frequencies differ by more than chance. Counting is distributed; the entries that can pass
+    this test and two figures a document come to the driver, so the sample must be of limited
+    size. A sample without both classes gives an empty lexicon, by which every text scores low.
     """
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -123,18 +131,17 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
 
     def worth(entry_toxic: int, entry_clean: int) -> float:
         """Log ratio of the shares, less for rare entries; 0 for entries that tell too little."""
-        if entry_toxic < max(3, 0.01 * toxic) or entry_clean > 0.002 * clean:
+        if entry_toxic < MIN_DOCUMENTS or entry_clean > 0.002 * clean or chance_of(entry_toxic, entry_clean, toxic, clean) > CHANCE:
             return 0.0
         ratio = math.log((entry_toxic + 0.5) / (toxic + 1)) - math.log((entry_clean + 0.5) / (clean + 1))
         return max(0.0, ratio - 2) * entry_toxic / (entry_toxic + 4)
 
+    fewest = max(MIN_DOCUMENTS, math.log(CHANCE) / math.log(toxic / (toxic + clean)))
     counts = (
         map_arrow(sample, count, "entry string, toxic long, clean long")
         .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(3, 0.01 * toxic)) & (F.col("clean") <= 0.002 * clean + 1))
-        .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "entry")
-        .limit(MAX_ENTRIES)
+        .where((F.col("toxic") >= fewest) & (F.col("clean") <= 0.002 * clean + 1))
         .collect()
     )
     lexicon = Lexicon(_worthy({r["entry"]: worth(r["toxic"], r["clean"]) for r in counts}), exceptions)

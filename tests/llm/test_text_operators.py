@@ -239,3 +239,13 @@ def test_classifiers_tell_made_up_classes_apart(spark, empty):
     shouting = spark.createDataFrame([(i, sentence(rng, 40).upper() + "!!" if i % 2 else sentence(rng, 40), 1 - i % 2) for i in range(300)], "doc_id long, text string, label int")
     scored = quality.score_quality(shouting, quality.train(shouting, shouting)).join(shouting, "doc_id").collect()
     assert np.mean([(r["score"] >= 0.5) == r["label"] for r in scored]) > 0.95
+
+
+def test_rare_but_clear_insults_are_learned(spark):
+    rng = random.Random(6)
+    common, rare = ["grumblefoot", "snotwhistle"], "quibblenose"  # made up for the test
+    rows = [(f"{sentence(rng, 30)} {'fine' if i % 2 == 0 else rare if i < 50 else rng.choice(common)} {sentence(rng, 10)}", i % 2) for i in range(6000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert " quibblenose " in lexicon.entries and not any(entry.startswith(" w") for entry in lexicon.entries)
+    scorer = toxicity.Scorer(lexicon)
+    assert scorer.score(f"{sentence(rng, 30)} {rare} {sentence(rng, 10)}") > 0.5 > scorer.score(sentence(rng, 40))
