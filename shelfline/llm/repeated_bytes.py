@@ -5,7 +5,7 @@ sorted order of all suffixes. That order is built in shards. Every window of 400
 anchor, the place in it with the smallest hash of a few bytes, so equal windows have equal
 anchors and go to the same shard. Windows whose surroundings of the anchor occur only once
 cannot be repeated and stay behind; equal pieces of text enter a shard once. Anchors with more
-runs than a shard should hold are split into single windows, which are compared by their hashes.
+different texts than a shard should hold are split into single windows, which are compared by their hashes.
 
 1. Cut each text into runs of windows with a common anchor; find repeats inside the text.
 2. Keep the runs of which the 200 bytes before or after the anchor occur again.
@@ -59,13 +59,13 @@ def joined_spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 
 def cut_text(text: bytes, length: int):
-    """Runs ``(first, last, seed, before, after)`` of windows with one anchor, and repeated spans.
+    """Runs ``(first, last, seed, content, before, after)`` of windows with one anchor, and repeated spans.
 
     A window that was seen earlier in the text is in no run; all its places are in the spans.
     """
     letters = np.frombuffer(text, np.uint8)
     if len(letters) < length:
-        return [np.zeros(0, np.int64)] * 5, []
+        return [np.zeros(0, np.int64)] * 6, []
     seeds = windows_of(letters, SEED)
     anchors = anchors_of(seeds, length)
     new, spans = np.ones(len(anchors), bool), []
@@ -81,27 +81,28 @@ def cut_text(text: bytes, length: int):
     at, half = anchors[first], length // 2
     before = run_hashes(letters, np.maximum(at + SEED - half, 0), at + SEED)
     after = run_hashes(letters, at, np.minimum(at + half, len(letters)))
-    return [first, last, *(x.view(np.int64) for x in (seeds[at], before, after))], spans
+    content = run_hashes(letters, first, last + length)
+    return [first, last, *(x.view(np.int64) for x in (seeds[at], content, before, after))], spans
 
 
 def cut_documents(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, first, last, seed, side`` of all runs, a row per side of the anchor; repeated spans have no ``side``."""
+    """``doc, first, last, seed, content, side`` of all runs, a row per side of the anchor; repeated spans have no ``side``."""
 
     def cut(batch):
-        columns = [[] for _ in range(5)]
+        columns = [[] for _ in range(6)]
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-            (first, last, seed, before, after), spans = cut_text((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
+            (first, last, seed, content, before, after), spans = cut_text((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
             for side in (before, after):
-                for column, values in zip(columns, (np.full(len(first), doc), first, last, seed, side)):
+                for column, values in zip(columns, (np.full(len(first), doc), first, last, seed, content, side)):
                     column.append(pa.array(values, pa.int64()))
             if spans:
                 a, b = zip(*spans)
-                for column, values in zip(columns, ([doc] * len(a), a, b, [0] * len(a), [None] * len(a))):
+                for column, values in zip(columns, ([doc] * len(a), a, b, [0] * len(a), [0] * len(a), [None] * len(a))):
                     column.append(pa.array(values, pa.int64()))
-        names = ("doc", "first", "last", "seed", "side")
+        names = ("doc", "first", "last", "seed", "content", "side")
         return {n: pa.concat_arrays(c) if c else [] for n, c in zip(names, columns)}
 
-    return map_arrow(docs.select("doc", "text"), cut, "doc long, first int, last int, seed long, side long")
+    return map_arrow(docs.select("doc", "text"), cut, "doc long, first int, last int, seed long, content long, side long")
 
 
 def occurring_again(runs: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def occurring_again(runs: DataFrame) -> DataFrame:
 def texts_of_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """``seed, doc, first, text``: the bytes that the windows of each run cover.
 
-    If the runs of a seed could exceed ``SHARD_BYTES``, each of their windows is a row instead,
+    If the different texts of a seed could exceed ``SHARD_BYTES``, each of their windows is a row instead,
     with its hash as ``seed`` and no ``text``.
     """
 
@@ -150,7 +151,7 @@ def texts_of_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 columns["text"].append(covered)
         return columns
 
-    frequent = stored(runs.groupBy("seed").count().where(F.col("count") > SHARD_BYTES // (2 * length)), "frequent-anchors")
+    frequent = stored(runs.select("seed", "content").distinct().groupBy("seed").count().where(F.col("count") > SHARD_BYTES // (2 * length)), "frequent-anchors")
     runs = runs.join(small_side(frequent.select("seed", F.lit(True).alias("frequent"))), "seed", "left")
     of_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "seed", "frequent")).alias("runs"))
     both = docs.join(of_doc, "doc").select("doc", "text", "runs")
@@ -252,10 +253,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
 @stores_result
 def runs_to_compare(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, first, last, seed`` of runs that may be repeated; spans repeated in one text have no ``seed``."""
+    """``doc, first, last, seed, content`` (a hash) of runs that may be repeated; spans repeated in one text have no ``seed``."""
     cut = stored(cut_documents(docs, length), "repeats-runs")
-    again = occurring_again(cut.where("side is not null")).select("doc", "first", "last", "seed").distinct()
-    within = cut.where("side is null").select("doc", "first", "last", F.lit(None).cast("long").alias("seed"))
+    again = occurring_again(cut.where("side is not null")).select("doc", "first", "last", "seed", "content").distinct()
+    within = cut.where("side is null").select("doc", "first", "last", F.lit(None).cast("long").alias("seed"), F.lit(0).cast("long").alias("content"))
     return again.unionByName(within)
 
 
