@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +30,14 @@ from shelfline.llm.tables import read, stored, stores_result
 DEPTH = 5
 END = 255
 CHUNK_BYTES = 32_000_000
-BLOCK_BYTES = 1_000_000
+DOCS_AT_ONCE = 200
+PENDING_STRINGS = 4_000_000
 
 
-def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts with about ``BLOCK_BYTES`` together."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BLOCK_BYTES or i == len(texts) - 1:
-            yield start, i + 1
-            start, size = i + 1, 0
+def lowered(docs: pa.Table) -> Iterator[list[bytes]]:
+    """The lower-cased texts of ``docs``, some at a time, so that only these are unpacked."""
+    for batch in docs.select(["text"]).to_batches(max_chunksize=DOCS_AT_ONCE):
+        yield [(t or "").encode("utf-8", "surrogatepass").lower() for t in batch.column(0).to_pylist()]
 
 
 def byte_strings(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +47,11 @@ def byte_strings(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np
     one ``END`` (no text holds that byte) and preceded by a context of nothing else.
     """
     gap = bytes([END]) * depth
-    letters = np.frombuffer(gap + gap.join(texts) + gap, np.uint8).astype(np.int64)
+    letters = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
     codes = np.zeros(len(letters) - depth, np.int64)
     for back in (*range(1, depth + 1), 0):
-        codes = codes << 8 | letters[depth - back : len(letters) - back]
+        codes <<= 8
+        codes |= letters[depth - back : len(letters) - back]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     first = np.cumsum(sizes + depth) - sizes - depth
     ends = np.zeros(len(codes) + 1, np.int8)
@@ -61,13 +60,23 @@ def byte_strings(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np
     return codes[np.cumsum(ends[:-1]) == 0], np.cumsum(sizes + 1) - sizes - 1
 
 
-def lower(column: pa.ChunkedArray) -> list[bytes]:
-    return [(t or "").encode("utf-8", "surrogatepass").lower() for t in column.to_pylist()]
+class StringCounts:
+    """Distinct strings with their counts, merged whenever enough new ones have come."""
 
+    def __init__(self):
+        self.codes, self.n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
-    return found, np.bincount(place, np.concatenate([np.zeros(0), *counts]), len(found)).astype(np.int64)
+    def add(self, codes: np.ndarray, n: np.ndarray) -> None:
+        self.codes.append(codes)
+        self.n.append(n)
+        if sum(map(len, self.codes[1:])) > PENDING_STRINGS:
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
+        n = np.bincount(place, np.concatenate(self.n), len(codes)).astype(np.int64)
+        self.codes, self.n = [codes], [n]
+        return codes, n
 
 
 ASKED = "chunk int, code long, word binary, n long"
@@ -75,19 +84,14 @@ ASKED = "chunk int, code long, word binary, n long"
 
 def distinct_strings(docs: pa.Table) -> pa.Table:
     """The distinct byte strings and words of a chunk, with their counts in training documents."""
-    keys, counts, words = [], [], Counter()
+    strings, words = StringCounts(), Counter()
     for trains in (True, False):
-        texts = lower(docs.filter(pa.array([t == trains for t in docs.column("trains").to_pylist()])).column("text"))
-        for a, b in blocks(texts):
-            found, n = np.unique(byte_strings(texts[a:b])[0], return_counts=True)
-            keys.append(found)
-            counts.append(n * trains)
-        for text in texts:
-            if trains:
-                words.update(text.split())
-            else:
-                words.update(dict.fromkeys(text.split(), 0))
-    codes, n = _summed(keys, counts)
+        for texts in lowered(docs.filter(pc.equal(docs.column("trains"), trains))):
+            codes, n = np.unique(byte_strings(texts)[0], return_counts=True)
+            strings.add(codes, n * trains)
+            for text in texts:
+                words.update(text.split() if trains else dict.fromkeys(text.split(), 0))
+    codes, n = strings.merge()
     chunk = docs.column("chunk")[0].as_py()
     return pa.table(
         {
@@ -142,6 +146,7 @@ def _bits(strings: DataFrame) -> DataFrame:
     return strings.select("*", F.inline(F.array(*steps)))
 
 
+@stores_result
 def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``code, log10_p`` for ``code, n``: the probability of each string's last byte after the others.
 
@@ -186,16 +191,16 @@ def _scorer(train_docs: int, train_tokens: int, vocabulary: int):
     unit = math.log10(train_tokens + vocabulary + 1)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        strings = answers.filter(pa.compute.is_valid(answers.column("code"))).sort_by("code")
-        codes, values = (strings.column(c).to_numpy() for c in ("code", "value"))
-        words = answers.filter(pa.compute.is_valid(answers.column("word")))
-        counts = dict(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
-        texts = lower(docs.column("text"))
+        strings = answers.filter(pc.is_valid(answers.column("code"))).sort_by("code")
+        codes, values = strings.column("code").to_numpy(), strings.column("log10_p").to_numpy().astype(float)
+        words = answers.filter(pc.is_valid(answers.column("word")))
+        counts = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist()))
         rows = []
-        for a, b in blocks(texts):
-            asked, starts = byte_strings(texts[a:b])
-            sums = np.add.reduceat(values[np.searchsorted(codes, asked)], starts)
-            for text, likely in zip(texts[a:b], sums.tolist()):
+        for texts in lowered(docs):
+            asked, starts = byte_strings(texts)
+            distinct, place = np.unique(asked, return_inverse=True)
+            sums = np.add.reduceat(values[np.searchsorted(codes, distinct)][place], starts)
+            for text, likely in zip(texts, sums.tolist()):
                 n = np.array([counts[w] for w in text.split()] + [train_docs])
                 rows.append((len(n), int((n > 0).sum()), float(np.log10(n + 1.0).sum() - len(n) * unit), likely, len(text)))
         own = [[r[k] for r in rows] for k in range(5)]
@@ -222,7 +227,7 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trains, F.lit(True)).alias("trains"))
     size, train_docs = rows.agg(F.sum(F.octet_length("text")), F.count_if("trains")).first()
-    n_chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // CHUNK_BYTES)
+    n_chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, (size or 0) // CHUNK_BYTES, 1)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_chunks)).cast("int"))
     asked = stored(dealt.groupBy("chunk").applyInArrow(distinct_strings, ASKED), "asked-strings")
 
@@ -230,17 +235,11 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     words = stored(asked.where("word is not null").groupBy("word").agg(total), "word-counts")
     n_words, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     strings = stored(asked.where("code is not null").groupBy("code").agg(total), "string-counts")
-    likely = stored(mixtures(strings), "string-likelihoods")
-
-    nothing = F.lit(None)
-    answers = (
-        asked.where("code is not null").select("chunk", "code").join(likely, "code")
-        .select("chunk", "code", nothing.cast("binary").alias("word"), F.col("log10_p").alias("value"))
-        .unionByName(
-            asked.where("word is not null").select("chunk", "word").join(words, "word")
-            .select("chunk", nothing.cast("long").alias("code"), "word", F.col("n").cast("double").alias("value"))
-        )
-    )
+    likely = mixtures(strings)
+
+    likelihoods = asked.where("code is not null").select("chunk", "code").join(likely, "code")
+    counts = asked.where("word is not null").select("chunk", "word").join(words, "word")
+    answers = likelihoods.withColumn("log10_p", F.col("log10_p").cast("float")).unionByName(counts, allowMissingColumns=True)
     score = _scorer(train_docs, n_words + train_docs, vocabulary + (train_docs > 0))
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
 
