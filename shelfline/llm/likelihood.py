@@ -29,7 +29,7 @@ from shelfline.llm.tables import read, stored, stores_result
 
 DEPTH = 5
 END = 255
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 24_000_000
 DOCS_AT_ONCE = 200
 PENDING_STRINGS = 4_000_000
 
@@ -191,21 +191,28 @@ def _scorer(train_docs: int, train_tokens: int, vocabulary: int):
     unit = math.log10(train_tokens + vocabulary + 1)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        strings = answers.filter(pc.is_valid(answers.column("code"))).sort_by("code")
-        codes, values = strings.column("code").to_numpy(), strings.column("log10_p").to_numpy().astype(float)
         words = answers.filter(pc.is_valid(answers.column("word")))
         counts = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist()))
-        rows = []
+        known, base, sizes = [], [], []
+        for texts in lowered(docs):
+            for text in texts:
+                n = np.array([counts.get(w, 1) for w in text.split()] + [train_docs])
+                known.append((len(n), int((n > 0).sum())))
+                base.append(float(np.log10(n + 1.0).sum() - len(n) * unit))
+                sizes.append(len(text))
+        del words, counts
+
+        codes, values = (answers.column(c).filter(pc.is_valid(answers.column("code"))).to_numpy() for c in ("code", "log10_p"))
+        in_order = np.argsort(codes)
+        codes, values = codes[in_order], values[in_order].astype(float)
+        likely = []
         for texts in lowered(docs):
             asked, starts = byte_strings(texts)
             distinct, place = np.unique(asked, return_inverse=True)
-            sums = np.add.reduceat(values[np.searchsorted(codes, distinct)][place], starts)
-            for text, likely in zip(texts, sums.tolist()):
-                n = np.array([counts[w] for w in text.split()] + [train_docs])
-                rows.append((len(n), int((n > 0).sum()), float(np.log10(n + 1.0).sum() - len(n) * unit), likely, len(text)))
-        own = [[r[k] for r in rows] for k in range(5)]
-        columns = [docs.column("doc_id"), [not t for t in docs.column("trains").to_pylist()], *own[:2], [train_tokens] * len(rows), *own[2:]]
-        return pa.table([c.cast(f.type) if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            likely += np.add.reduceat(values[np.searchsorted(codes, distinct)][place], starts).tolist()
+        held_out = pc.invert(docs.column("trains"))
+        columns = [docs.column("doc_id"), held_out, *zip(*known), [train_tokens] * len(known), base, likely, sizes]
+        return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return score
 
@@ -238,7 +245,8 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     likely = mixtures(strings)
 
     likelihoods = asked.where("code is not null").select("chunk", "code").join(likely, "code")
-    counts = asked.where("word is not null").select("chunk", "word").join(words, "word")
+    # Most words stand in training once: a word without an answer is one of them.
+    counts = asked.where("word is not null").select("chunk", "word").join(words.where("n <> 1"), "word")
     answers = likelihoods.withColumn("log10_p", F.col("log10_p").cast("float")).unionByName(counts, allowMissingColumns=True)
     score = _scorer(train_docs, n_words + train_docs, vocabulary + (train_docs > 0))
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
