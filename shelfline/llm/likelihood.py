@@ -30,18 +30,28 @@ from shelfline.llm.tables import read, stored, stores_result
 DEPTH = 5
 END = 255
 CHUNK_BYTES = 24_000_000
-DOCS_AT_ONCE = 200
-PENDING_STRINGS = 4_000_000
+# Texts that a task unpacks at once. Their places must fit DOC_BITS beside a byte string.
+BYTES_AT_ONCE = 2_000_000
+DOC_BITS = 10
+PENDING_STRINGS = 2_000_000
 
 
 def lowered(docs: pa.Table) -> Iterator[list[bytes]]:
     """The lower-cased texts of ``docs``, some at a time, so that only these are unpacked."""
-    for batch in docs.select(["text"]).to_batches(max_chunksize=DOCS_AT_ONCE):
-        yield [(t or "").encode("utf-8", "surrogatepass").lower() for t in batch.column(0).to_pylist()]
+    texts, size = [], 0
+    for batch in docs.select(["text"]).to_batches(max_chunksize=50):
+        for text in batch.column(0).to_pylist():
+            texts.append((text or "").encode("utf-8", "surrogatepass").lower())
+            size += len(texts[-1])
+            if size >= BYTES_AT_ONCE or len(texts) == 1 << DOC_BITS:
+                yield texts
+                texts, size = [], 0
+    if texts:
+        yield texts
 
 
 def byte_strings(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with its context as one number, and where each text starts among them.
+    """Every byte with its context as one number, and how many of them each text has.
 
     Context bytes come first, the latest one highest; the byte itself is lowest. A text is followed by
     one ``END`` (no text holds that byte) and preceded by a context of nothing else.
@@ -52,12 +62,25 @@ def byte_strings(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np
     for back in (*range(1, depth + 1), 0):
         codes <<= 8
         codes |= letters[depth - back : len(letters) - back]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    first = np.cumsum(sizes + depth) - sizes - depth
-    ends = np.zeros(len(codes) + 1, np.int8)
-    np.add.at(ends, first + sizes + 1, 1)
-    np.add.at(ends, first[1:], -1)
-    return codes[np.cumsum(ends[:-1]) == 0], np.cumsum(sizes + 1) - sizes - 1
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    after = np.cumsum(sizes + depth - 1) - depth + 1
+    inside = np.ones(len(codes), bool)
+    inside[after[:, None] + np.arange(depth - 1)] = False
+    return codes[inside], sizes
+
+
+def sums_by_text(texts: list[bytes], codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per text, the sum of the values of its byte strings; ``codes`` are sorted and hold all of them.
+
+    Strings are sorted together with the place of their text, so that each distinct one is looked
+    up once.
+    """
+    strings, sizes = byte_strings(texts)
+    tagged = np.sort(strings << DOC_BITS | np.repeat(np.arange(len(texts)), sizes))
+    strings = tagged >> DOC_BITS
+    first = np.flatnonzero(np.diff(strings, prepend=-1))
+    found = values[np.searchsorted(codes, strings[first])]
+    return np.bincount(tagged & ((1 << DOC_BITS) - 1), np.repeat(found, np.diff(first, append=len(strings))), len(texts))
 
 
 class StringCounts:
@@ -180,6 +203,13 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
     return _bits(strings.select("code")).join(one, "node").groupBy("code").agg(F.sum(likely).alias("log10_p"))
 
 
+class WordCounts(dict):
+    """Counts of words; those that are not listed stand in training once, like most words."""
+
+    def __missing__(self, word: bytes) -> int:
+        return 1
+
+
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long"
 
 
@@ -192,11 +222,11 @@ def _scorer(train_docs: int, train_tokens: int, vocabulary: int):
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         words = answers.filter(pc.is_valid(answers.column("word")))
-        counts = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist()))
+        counts = WordCounts(zip(words.column("word").to_pylist(), words.column("n").to_pylist()))
         known, base, sizes = [], [], []
         for texts in lowered(docs):
             for text in texts:
-                n = np.array([counts.get(w, 1) for w in text.split()] + [train_docs])
+                n = np.array([*map(counts.__getitem__, text.split()), train_docs])
                 known.append((len(n), int((n > 0).sum())))
                 base.append(float(np.log10(n + 1.0).sum() - len(n) * unit))
                 sizes.append(len(text))
@@ -207,9 +237,7 @@ def _scorer(train_docs: int, train_tokens: int, vocabulary: int):
         codes, values = codes[in_order], values[in_order].astype(float)
         likely = []
         for texts in lowered(docs):
-            asked, starts = byte_strings(texts)
-            distinct, place = np.unique(asked, return_inverse=True)
-            likely += np.add.reduceat(values[np.searchsorted(codes, distinct)][place], starts).tolist()
+            likely += sums_by_text(texts, codes, values).tolist()
         held_out = pc.invert(docs.column("trains"))
         columns = [docs.column("doc_id"), held_out, *zip(*known), [train_tokens] * len(known), base, likely, sizes]
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -245,7 +273,6 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     likely = mixtures(strings)
 
     likelihoods = asked.where("code is not null").select("chunk", "code").join(likely, "code")
-    # Most words stand in training once: a word without an answer is one of them.
     counts = asked.where("word is not null").select("chunk", "word").join(words.where("n <> 1"), "word")
     answers = likelihoods.withColumn("log10_p", F.col("log10_p").cast("float")).unionByName(counts, allowMissingColumns=True)
     score = _scorer(train_docs, n_words + train_docs, vocabulary + (train_docs > 0))

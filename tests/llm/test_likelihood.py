@@ -26,9 +26,9 @@ def contexts(text):
 
 def test_byte_strings_hold_each_byte_after_its_context():
     texts = ["ab", "", "xyzxyz", ""]
-    codes, starts = byte_strings([t.encode() for t in texts])
+    codes, sizes = byte_strings([t.encode() for t in texts])
     expected = [int.from_bytes(bytes([*c, b])) for t in texts for c, b in contexts(t)]
-    assert codes.tolist() == expected and starts.tolist() == [0, 3, 4, 11]
+    assert codes.tolist() == expected and sizes.tolist() == [3, 1, 7, 1]
 
 
 def log_kt(zeros, ones):
