@@ -31,9 +31,9 @@ DEPTH = 5
 END = 255
 CHUNK_BYTES = 24_000_000
 # Texts that a task unpacks at once. Their places must fit DOC_BITS beside a byte string.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 700_000
 DOC_BITS = 10
-PENDING_STRINGS = 2_000_000
+PENDING_STRINGS = 1_000_000
 
 
 def lowered(docs: pa.Table) -> Iterator[list[bytes]]:
