@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import cascade, circulation, desk
+from shelfline.operators import cascade, circulation, desk, desk_log
 from shelfline.plans.common import open_tables
+from shelfline.plans.loans import materialise
 from shelfline.session import new_run_dir
 from shelfline.sources.snapshot import PARTITION_COLUMNS, SORT_COLUMNS, read_written, write_table
 
@@ -114,3 +115,15 @@ def fulfil_reservations(spark: SparkSession, folder: str, out: str | None = None
     _write(out, "reservations", result.reservations)
     write_table(result.returns.rejected, f"{out}/rejected.parquet")
     return routes
+
+
+def process_desk_log(spark: SparkSession, folder: str, loan_days: int = circulation.LOAN_DAYS, out: str | None = None) -> DataFrame:
+    """The whole desk log in order: an answer to every request, and the six tables as they stand afterwards."""
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "process_desk_log")
+    result = desk_log.process_desk_log(t["desk_requests"], t, lambda df, name: materialise(spark, df, f"{out}/_work/{name}"), loan_days)
+    write_table(result.answers, f"{out}/answers.parquet")
+    for name, df in result.tables.items():
+        _write(out, name, df)
+    write_table(result.refused, f"{out}/rejected.parquet")
+    return read_written(spark, f"{out}/answers.parquet")
