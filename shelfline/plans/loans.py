@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import loan_changes
+from shelfline.operators import daily_cycle, loan_changes
 from shelfline.operators.integrity import distinct_changes
 from shelfline.plans.common import business_day, open_tables
 from shelfline.session import new_run_dir
@@ -55,3 +55,18 @@ def nightly_overdue_sweep(
     write_table(result.fines, f"{out}/fines.parquet", partition_by="payment_status", sort_by="fine_date")
     write_table(result.rejected, f"{out}/rejected.parquet")
     return read_written(spark, f"{out}/outcomes.parquet")
+
+
+def close_days(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The daily cycle over the change log: a row of closing figures per day, and the tables after the last one."""
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "close_days")
+    result = daily_cycle.close_days(
+        t["loans"], t["books"], t["fines"], distinct_changes(t["loan_updates"]), lambda df, name: materialise(spark, df, f"{out}/_work/{name}")
+    )
+    write_table(result.days, f"{out}/days.parquet")
+    write_table(result.loans, f"{out}/loans.parquet", partition_by="status", sort_by="loan_date")
+    write_table(result.books, f"{out}/books.parquet")
+    write_table(result.fines, f"{out}/fines.parquet", partition_by="payment_status", sort_by="fine_date")
+    write_table(result.rejected, f"{out}/rejected.parquet")
+    return read_written(spark, f"{out}/days.parquet")
