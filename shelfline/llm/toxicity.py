@@ -27,6 +27,8 @@ PREFIXES = (4, 5, 6)
 LONGEST_WORD = 24
 MIN_DOCUMENTS = 3
 CHANCE = 1e-4
+# A text without any entry scores 0.27 at most, however weak the labels' evidence is.
+LARGEST_BIAS = -1.0
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "idiot savant")
 
 # Letters of other alphabets that look like Latin ones, and the letters that digits and signs stand for.
@@ -114,7 +116,8 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
     ``sample`` holds ``text`` and ``label`` (1: toxic). An entry may be rare, as long as its
     frequencies differ by more than chance. Counting is distributed; the entries that can pass
     this test and two figures a document come to the driver, so the sample must be of limited
-    size. A sample without both classes gives an empty lexicon, by which every text scores low.
+    size. A sample without both classes, or too small to tell an entry, gives an empty lexicon, by
+    which every text scores low.
     """
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -145,6 +148,8 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
         .collect()
     )
     lexicon = Lexicon(_worthy({r["entry"]: worth(r["toxic"], r["clean"]) for r in counts}), exceptions)
+    if not lexicon.entries:
+        return lexicon
     # A document of the sample is measured with the weights as they would be without it.
     without = {
         1: Lexicon(_worthy({r["entry"]: worth(r["toxic"] - 1, r["clean"]) for r in counts}), exceptions),
@@ -173,7 +178,7 @@ def fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 400) -> tuple[float,
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x1 @ w, -30, 30)))
         w -= 2.0 * (x1.T @ (each * (p - y)) + 0.0005 * w * [0, 1, 1])
-        w[1:] = np.maximum(w[1:], 0)
+        w = np.append(min(w[0], LARGEST_BIAS), np.maximum(w[1:], 0))
     return tuple(float(v) for v in w)
 
 
