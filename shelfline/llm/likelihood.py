@@ -262,7 +262,8 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trains, F.lit(True)).alias("trains"))
     size, train_docs = rows.agg(F.sum(F.octet_length("text")), F.count_if("trains")).first()
-    n_chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, (size or 0) // CHUNK_BYTES, 1)
+    # Small inputs are spread too, but in few chunks, as each asks for its common strings anew.
+    n_chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 8, (size or 0) // CHUNK_BYTES, 1)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_chunks)).cast("int"))
     asked = stored(dealt.groupBy("chunk").applyInArrow(distinct_strings, ASKED), "asked-strings")
 
