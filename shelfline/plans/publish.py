@@ -1,20 +1,21 @@
 """Publishing jobs: a complete snapshot of the nine tables, and the six stored reports.
 
 Both write every output to a new folder and mark it complete only after the last
-write, so readers (and the SQL names pointing at the folders) see the previous complete
-set or the new one, never a part.
+write, so readers see the previous complete set or the new one, never a part. The SQL names of
+the reports all read the version that was published last, so one small write switches them
+together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import reports
 from shelfline.plans.common import business_day, open_tables
-from shelfline.session import new_run_dir
+from shelfline.session import new_run_dir, shared_dir
 from shelfline.sources import snapshot
 
 SNAPSHOT_TABLES = (
@@ -54,24 +55,35 @@ def publish_reports(
 ) -> DataFrame:
     """Write the six reports for ``as_of`` and name them in SQL as ``database.<report>``.
 
-    The names are views over the written folders and are switched only after all six
-    folders and the completion marker exist.
+    ``out`` is the folder that keeps all versions of the database's reports; it must stay the same from
+    run to run (default: a folder for the database under the shared one). A version counts
+    from the moment its row is added to ``published`` there. If a run fails before, all names stay on the
+    version before.
     """
     as_of = as_of or business_day(open_tables(spark, folder))
-    out = out or new_run_dir(spark, "reports")
+    out = out or f"{shared_dir(spark)}/reports/{database}"
+    version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     frames = report_frames(spark, folder, as_of)
     counts = []
     for name in REPORT_VIEWS:
-        path = f"{out}/{name}.parquet"
+        path = f"{out}/{name}/version={version}"
         snapshot.write_table(frames[name], path)
         counts.append((name, spark.read.parquet(path).count()))
-    snapshot.write_text(spark, f"{out}/{snapshot.MARKER}", json.dumps({"as_of": as_of.isoformat(), "views": dict(counts)}))
+    _switch_to(spark, out, version, as_of)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in REPORT_VIEWS:
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{out}/{name}.parquet`")
+        columns = ", ".join(f"`{c}`" for c in frames[name].columns)
+        latest = f"SELECT max(version) FROM parquet.`{out}/published`"
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{out}/{name}` WHERE version = ({latest})")
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
 
+def _switch_to(spark: SparkSession, out: str, version: str, as_of: dt.date) -> None:
+    """Make a complete version the current one, by adding one file."""
+    row = spark.createDataFrame([(version, as_of)], "version string, as_of date")
+    row.coalesce(1).write.mode("append").parquet(f"{out}/published")
+
+
 # Reference SQL: the rows each published table holds is the input row count.
 WRITE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in SNAPSHOT_TABLES

@@ -1,7 +1,10 @@
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
+import pytest
+
 from shelfline.model import SCHEMAS
 from shelfline.plans import publish
 from shelfline.plans.common import business_day, open_tables
@@ -52,6 +55,39 @@ def test_published_reports_match_their_queries(spark):
         assert Counter(map(tuple, named.collect())) == Counter(map(tuple, frames[name].collect())), name
 
 
+def test_all_names_switch_together(spark, tmp_path, monkeypatch):
+    """A run that fails at any of its writes leaves every name on the version before."""
+    folder, out, database = scale_dir("sf0.001"), str(tmp_path / "reports"), "switching_reports"
+    early, late = dt.date(2024, 6, 1), dt.date(2024, 12, 1)
+
+    def shown():
+        return {name: Counter(map(tuple, spark.table(f"{database}.{name}").collect())) for name in publish.REPORT_VIEWS}
+
+    publish.publish_reports(spark, folder, early, out, database)
+    before = shown()
+    write, switch = snapshot.write_table, publish._switch_to
+    for failing in range(1, len(publish.REPORT_VIEWS) + 2):
+        writes = iter(range(1, 100))
+
+        def stop_or(step):
+            def run(*args):
+                if next(writes) == failing:
+                    raise OSError("made up for the test")
+                step(*args)
+
+            return run
+
+        monkeypatch.setattr(snapshot, "write_table", stop_or(write))
+        monkeypatch.setattr(publish, "_switch_to", stop_or(switch))
+        with pytest.raises(OSError):
+            publish.publish_reports(spark, folder, late, out, database)
+        assert shown() == before
+    monkeypatch.undo()
+    publish.publish_reports(spark, folder, late, out, database)
+    frames = publish.report_frames(spark, folder, late)
+    assert shown() == {name: Counter(map(tuple, df.collect())) for name, df in frames.items()} != before
+
+
 def test_views_answer_sql_by_name(spark):
     folder = scale_dir("sf0.01")
     names = publish.register_views(spark, folder)
