@@ -29,7 +29,7 @@ from shelfline.llm.tables import read, stored, stores_result
 
 DEPTH = 5
 END = 255
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 20_000_000
 # Texts that a task unpacks at once. Their places must fit DOC_BITS beside a byte string.
 BYTES_AT_ONCE = 700_000
 DOC_BITS = 10
@@ -38,6 +38,8 @@ PENDING_STRINGS = 1_000_000
 
 def lowered(docs: pa.Table) -> Iterator[list[bytes]]:
     """The lower-cased texts of ``docs``, some at a time, so that only these are unpacked."""
+    # Workers are used again: what the chunk before left in Arrow's pool goes back first.
+    pa.default_memory_pool().release_unused()
     texts, size = [], 0
     for batch in docs.select(["text"]).to_batches(max_chunksize=50):
         for text in batch.column(0).to_pylist():
