@@ -177,6 +177,15 @@ SCHEMAS: dict[str, StructType] = {
         ("received_at", TimestampType()),
         ("note", StringType()),
     ),
+    "pickups": _schema(
+        ("pickup_id", LongType()),
+        ("reservation_id", LongType()),
+        ("reserve_request_id", LongType()),
+        ("member_id", LongType()),
+        ("staff_id", LongType()),
+        ("picked_up_at", TimestampType()),
+        ("received_at", TimestampType()),
+    ),
 }
 
 # The nine stored tables; the others are feeds of changes.

@@ -41,6 +41,7 @@ class DeskLogResult:
     answers: DataFrame  # request_id, kind, accepted, reason
     tables: dict[str, DataFrame]  # books, members, staff, loans, fines and reservations after the log
     refused: DataFrame  # table_name, request_id, reasons
+    routed: DataFrame  # per returned copy that went to a reservation: the return and the reservation
 
 
 @dataclass
@@ -348,7 +349,15 @@ def process_desk_log(
     )
     refused = answers.where("not accepted").select(F.lit("desk_requests").alias("table_name"), "request_id", F.array("reason").alias("reasons"))
     done = about_books.where("reason is null")
-    return DeskLogResult(answers, _new_tables(requests, t, done, about_fines.where("reason is null"), closed, retired, withdrawn, loan_days), refused)
+    return DeskLogResult(answers, _new_tables(requests, t, done, about_fines.where("reason is null"), closed, retired, withdrawn, loan_days), refused, _routed(requests, t, done))
+
+
+def _routed(requests: DataFrame, t: Mapping[str, DataFrame], done: DataFrame) -> DataFrame:
+    """Returns whose copy went to a reservation, which is either stored or made by a request of the log."""
+    returns = done.where("kind = 'return'").select("request_id", "book_id", "reservation_id", "reserve_request_id", F.col("at.requested_at").alias("ready_at"))
+    stored = returns.where("reservation_id is not null").join(t["reservations"].select("reservation_id", "member_id", "reservation_date"), "reservation_id")
+    asked = requests.select(F.col("request_id").alias("reserve_request_id"), "member_id", F.col("day").alias("reservation_date"))
+    return stored.unionByName(returns.where("reserve_request_id is not null").join(asked, "reserve_request_id"))
 
 
 def _new_tables(

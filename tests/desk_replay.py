@@ -9,8 +9,11 @@ def _is(value, name):
     return value is not None and value.lower() == name
 
 
-def replay(requests, t, loan_days=14):
-    """``t`` maps table names to lists of row dictionaries. Returns the answers and the changed tables."""
+def replay(requests, t, loan_days=14, routes=None):
+    """``t`` maps table names to lists of row dictionaries. Returns the answers and the changed tables.
+
+    ``routes``, if given, receives the reservation that each returned copy went to.
+    """
     books, members, staff, loans, fines, held = (
         {r[key]: dict(r) for r in t[name]}
         for name, key in (("books", "book_id"), ("members", "member_id"), ("staff", "staff_id"), ("loans", "loan_id"), ("fines", "fine_id"), ("reservations", "reservation_id"))
@@ -54,7 +57,10 @@ def replay(requests, t, loan_days=14):
             waiting += [(x["reservation_date"], 1, i, x) for i, x in enumerate(new_held.values()) if x["book_id"] == loan["book_id"] and x["status"] == "Pending"]
             book = books.get(loan["book_id"])
             if waiting:
-                min(waiting, key=lambda w: w[:3])[3]["status"] = "Fulfilled"
+                served = min(waiting, key=lambda w: w[:3])[3]
+                served["status"] = "Fulfilled"
+                if routes is not None:
+                    routes[r["request_id"]] = dict(served)
             elif book and book["available_copies"] is not None:
                 if book["total_copies"] is not None and book["available_copies"] + 1 > book["total_copies"]:
                     return "Available copies cannot exceed total copies"
