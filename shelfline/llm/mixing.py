@@ -37,17 +37,28 @@ def poisson_inverse(mean: np.ndarray, point: np.ndarray) -> np.ndarray:
     return copies
 
 
-def poisson_copies(mean: pd.Series, point: pd.Series) -> pd.Series:
-    """Copies at ``point`` in [0, 1); a large mean is drawn as a sum of equal smaller ones."""
-    mean, point = mean.to_numpy(np.float64), point.to_numpy(np.float64)
+def poisson_copies(mean: pd.Series, hashes: pd.Series) -> pd.Series:
+    """Copies of each row by its hash; a large mean is drawn as a sum of equal smaller ones.
+
+    Each part has a point of its own, from the row's hash and the part's number.
+    """
+    mean, hashes = mean.to_numpy(np.float64), hashes.to_numpy(np.int64).view(np.uint64)
     parts = np.maximum(1, np.ceil(mean / LARGEST_STEP)).astype(np.int64)
     total = np.zeros(len(mean), np.int64)
     for i in range(int(parts.max(initial=0))):
         rows = np.flatnonzero(parts > i)
-        total[rows] += poisson_inverse(mean[rows] / parts[rows], (point[rows] + i * 0.6180339887498949) % 1)
+        total[rows] += poisson_inverse(mean[rows] / parts[rows], points_of(hashes[rows], i))
     return pd.Series(total)
 
 
+def points_of(hashes: np.ndarray, part: int) -> np.ndarray:
+    """Points in [0, 1) that are independent between parts."""
+    mixed = hashes + np.uint64(part * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(12)) / float(1 << 52)
+
+
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, total: int | None = None) -> DataFrame:
     """``source_key, mean_copies``: how often a document of each source is repeated on average.
 
@@ -83,17 +94,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tot
     """
     rates = small_side(source_rates(docs, weights, total))
     copies = F.pandas_udf(poisson_copies, "long")
-    kept = [f"`{c}`" for c in docs.columns if c != "copy_number"]
-    point = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    # The input's columns travel in a struct, so that their names cannot clash with those used here.
+    row = F.struct(*(f"`{c}`" for c in docs.columns if c != "copy_number")).alias("row")
     drawn = (
-        docs.select(*kept, _source_key().alias("_source_key"), point.alias("_point"))
-        .join(rates, F.col("_source_key") == F.col("source_key"))
-        .withColumn("_copies", copies("mean_copies", "_point"))
-        .where("_copies > 0")
-        .select(*kept, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("copy_number"))
-        .withColumn("_place", F.xxhash64("doc_id", "copy_number", F.lit(seed + 1)))
+        docs.select(row, _source_key().alias("source_key"), F.xxhash64("doc_id", F.lit(seed)).alias("hash"))
+        .join(rates, "source_key")
+        .withColumn("copies", copies("mean_copies", "hash"))
+        .where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy_number"))
+        .withColumn("place", F.xxhash64("row.doc_id", "copy_number", F.lit(seed + 1)))
     )
-    return drawn.repartition("_place").sortWithinPartitions("_place").drop("_place")
+    return drawn.repartition("place").sortWithinPartitions("place").select("row.*", "copy_number")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,18 +100,19 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     count as one document and lose the same lines. Other columns are passed on.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed", "doc_id")]
-    ids = docs.select(F.col("doc_id").cast("long"), *(F.col(f"`{c}`") for c in kept))
-    deleted = repeated_lines(ids.select("doc_id", "text"), min_words).withColumnRenamed("repeated", "_repeated")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.coalesce(F.get("_repeated", i), F.lit(False)))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    # The input's columns travel in a struct, so that their names cannot clash with those used here.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(f"`{c}`" for c in kept)).alias("row"))
+    deleted = repeated_lines(rows.select("doc_id", "row.text"), min_words)
+    lines = F.split("row.text", "\n")
+    left = F.filter(lines, lambda _, i: ~F.coalesce(F.get("repeated", i), F.lit(False)))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     n_lines = F.coalesce(F.greatest(F.size(lines), F.lit(0)), F.lit(0)).cast("long")
     # What is deleted grows with the corpus, so it is shuffled at every size instead of broadcast.
-    return ids.join(deleted.hint("merge"), "doc_id", "left").select(
+    return rows.join(deleted.hint("merge"), "doc_id", "left").select(
         "doc_id",
-        *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in kept),
+        *((text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in kept),
         n_lines.alias("n_lines"),
-        F.greatest(F.size(F.filter("_repeated", lambda gone: gone)), F.lit(0)).cast("long").alias("n_removed"),
+        F.greatest(F.size(F.filter("repeated", lambda gone: gone)), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

@@ -1,17 +1,17 @@
 """Group documents whose sets of word 5-grams overlap by a Jaccard similarity of 0.8 or more.
 
-The overlaps of all pairs are a product of the sparse matrix of documents by n-grams with its
-transpose. It is computed in blocks of columns: a task holds the n-grams of one hash range and
-works through each one's documents in a stream. Bounds that follow from the sets' sizes keep
-almost all of the product from being formed:
+Documents are paired through the n-grams that they share: a task holds the n-grams of one hash range
+and works through each one's documents in a stream. The shared n-grams only name candidates; their
+overlaps are then counted from the whole texts, pair by pair. Bounds that follow from the sets' sizes
+keep almost all pairs from being formed:
 
 * Two sets can only be similar if they share one of their rarest n-grams, the first fifth in
-  an order by frequency. Only those are entries of the matrix.
+  an order by frequency. Only those are looked at.
 * Sizes may differ by a fifth at most, and the place of the rarest shared n-gram in both orders
   limits how many can be shared.
 
-Equal sets are one row of the matrix. In each column, documents are first paired only with the
-column's first document, then with their neighbours in a random order. Only those that are not
+Equal sets count as one document. For each n-gram, documents are first paired only with its
+first document, then with their neighbours in a random order. Only those that are not
 connected by such pairs are paired with all others, so a group of many near copies costs about as
 much as its size. All these pairs are counted exactly, and no link between groups is missed.
 """

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfline.llm import contamination, embedding_links, licenses, mixing, quality, repeated_bytes, shared_lines, similarity, toxicity, url_rules
@@ -249,3 +250,23 @@ def test_rare_but_clear_insults_are_learned(spark):
     assert " quibblenose " in lexicon.entries and not any(entry.startswith(" w") for entry in lexicon.entries)
     scorer = toxicity.Scorer(lexicon)
     assert scorer.score(f"{sentence(rng, 30)} {rare} {sentence(rng, 10)}") > 0.5 > scorer.score(sentence(rng, 40))
+
+
+@pytest.mark.parametrize("mean", [3, 600, 5000])
+def test_copies_spread_like_a_poisson_distribution(mean):
+    hashes = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 20000)
+    copies = mixing.poisson_copies(pd.Series(np.full(20000, float(mean))), pd.Series(hashes))
+    assert abs(copies.mean() - mean) < 5 * (mean / 20000) ** 0.5
+    assert abs(copies.var() / mean - 1) < 0.06
+
+
+def test_columns_of_any_name_are_passed_on(spark):
+    names = ["source_key", "mean_copies", "copies", "hash", "place", "row", "repeated", "_repeated", "run", "a.b"]
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(i, f"{passage}\nown {i}", "web", *names) for i in range(3)], ["doc_id", "text", "source", *names])
+    mixed = mixing.mix_sources(docs, total=60)
+    assert mixed.columns == [*docs.columns, "copy_number"]
+    cleaned = shared_lines.delete_repeated_lines(docs)
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [f"{passage}\nown 0", "own 1", "own 2"]
+    for result in (mixed, cleaned):
+        assert {tuple(r[name] for name in names) for r in result.collect()} == {tuple(names)}
