@@ -36,12 +36,25 @@ EVENT_COLUMNS = ("request_id", "kind", "at", "day", "book_id", "subject", "frees
 VERDICT_SCHEMA = "request_id long, verdict string, shelved boolean, reservation_id long, reserve_request_id long"
 
 
+@dataclass
+class AcceptedChanges:
+    """What accepted requests changed, with the day of each change."""
+
+    issued: DataFrame  # book_id, member_id, day
+    returned: DataFrame  # loan_id, returned_on
+    shelf: DataFrame  # book_id, day, copies: copies put on the shelf or taken from it
+    settled: DataFrame  # fine_id, settled_on, settled_as
+    closed: DataFrame  # member_id, closed_on
+    withdrawn: DataFrame  # book_id, withdrawn_on
+
+
 @dataclass
 class DeskLogResult:
     answers: DataFrame  # request_id, kind, accepted, reason
     tables: dict[str, DataFrame]  # books, members, staff, loans, fines and reservations after the log
     refused: DataFrame  # table_name, request_id, reasons
     routed: DataFrame  # per returned copy that went to a reservation: the return and the reservation
+    changes: AcceptedChanges
 
 
 @dataclass
@@ -348,8 +361,26 @@ def process_desk_log(
         .select("request_id", "kind", F.col("reason").isNull().alias("accepted"), "reason")
     )
     refused = answers.where("not accepted").select(F.lit("desk_requests").alias("table_name"), "request_id", F.array("reason").alias("reasons"))
-    done = about_books.where("reason is null")
-    return DeskLogResult(answers, _new_tables(requests, t, done, about_fines.where("reason is null"), closed, retired, withdrawn, loan_days), refused, _routed(requests, t, done))
+    done, settled = about_books.where("reason is null"), about_fines.where("reason is null")
+    return DeskLogResult(
+        answers,
+        _new_tables(requests, t, done, settled, closed, retired, withdrawn, loan_days),
+        refused,
+        _routed(requests, t, done),
+        _changes(requests, done, settled, closed, withdrawn),
+    )
+
+
+def _changes(requests: DataFrame, done: DataFrame, settled: DataFrame, closed: DataFrame, withdrawn: DataFrame) -> AcceptedChanges:
+    issued = F.col("kind") == "issue"
+    return AcceptedChanges(
+        done.where(issued).select("request_id", "book_id", "day").join(requests.select("request_id", "member_id"), "request_id"),
+        done.where("kind = 'return'").select(F.col("subject").alias("loan_id"), F.col("day").alias("returned_on")),
+        done.where(issued | F.col("shelved")).select("book_id", "day", F.when(issued, -1).otherwise(1).alias("copies")),
+        settled.select("fine_id", F.col("day").alias("settled_on"), F.when(F.col("kind") == "pay", "Paid").otherwise("Waived").alias("settled_as")),
+        closed.select("member_id", utc_date("left_at.requested_at").alias("closed_on")),
+        withdrawn.select("book_id", utc_date("withdrawn_at.requested_at").alias("withdrawn_on")),
+    )
 
 
 def _routed(requests: DataFrame, t: Mapping[str, DataFrame], done: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import reports
+from shelfline.operators import desk_log, kept_reports, reports
 from shelfline.plans.common import business_day, open_tables
+from shelfline.plans.loans import materialise
 from shelfline.session import new_run_dir, shared_dir
 from shelfline.sources import snapshot
 
@@ -84,6 +85,19 @@ def _switch_to(spark: SparkSession, out: str, version: str, as_of: dt.date) -> N
     row.coalesce(1).write.mode("append").parquet(f"{out}/published")
 
 
+def refresh_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Carry the member, popularity and fine reports through the desk log, and list every figure that changed.
+
+    The reports are stored in ``figures.parquet`` with the days on which each figure held;
+    ``operators.kept_reports.figures_on`` reads them as they stood at the end of any day.
+    """
+    t = open_tables(spark, folder)
+    out = out or new_run_dir(spark, "refresh_reports")
+    log = desk_log.process_desk_log(t["desk_requests"], t, lambda df, name: materialise(spark, df, f"{out}/_work/{name}"))
+    periods = materialise(spark, kept_reports.figures_by_period(t, log.changes), f"{out}/figures.parquet")
+    return kept_reports.changed_figures(periods)
+
+
 # Reference SQL: the rows each published table holds is the input row count.
 WRITE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in SNAPSHOT_TABLES
