@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.model import SCHEMAS
 
@@ -27,6 +28,9 @@ SORT_COLUMNS = {
     "member_status_audit": "changed_at",
 }
 
+# Folder names cannot tell an empty status from none, so the files of a snapshot hold it as well.
+EXACT_STATUS = "exact_status"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -86,7 +90,9 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: st
     counts = []
     for name, df in tables.items():
         path = f"{folder}/{name}.parquet"
-        write_table(df, path, PARTITION_COLUMNS.get(name), SORT_COLUMNS.get(name))
+        status = PARTITION_COLUMNS.get(name)
+        exact = df.withColumn(EXACT_STATUS, F.col(status)) if status else df
+        write_table(exact, path, status, SORT_COLUMNS.get(name))
         counts.append((name, spark.read.parquet(path).count()))
     write_text(spark, f"{folder}/{MARKER}", json.dumps({"tables": dict(counts)}))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -96,5 +102,11 @@ def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFram
     """One table of a complete snapshot with its declared schema and column order."""
     if not exists(spark, f"{folder}/{MARKER}"):
         raise FileNotFoundError(f"no complete snapshot at {folder}")
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    status = PARTITION_COLUMNS.get(name)
+    schema = StructType([*SCHEMAS[name].fields, *([StructField(EXACT_STATUS, StringType())] if status else [])])
+    df = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    if status:
+        # Two branches instead of one expression, so that filters on the status still select folders.
+        unnamed = df.where(F.col(status).isNull()).withColumn(status, F.col(EXACT_STATUS))
+        df = df.where(F.col(status).isNotNull()).unionByName(unnamed)
     return df.select(*[F.col(f.name) for f in SCHEMAS[name].fields])

@@ -4,6 +4,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.model import SCHEMAS
 from shelfline.plans import publish
@@ -30,6 +31,18 @@ def test_snapshot_round_trip_is_exact(spark):
     assert any(d.startswith("payment_status=") for d in os.listdir(os.path.join(out, "fines.parquet")))
 
 
+def test_empty_statuses_stay_empty(spark, tmp_path):
+    loans = read_table(spark, scale_dir("odd"), "loans").limit(30)
+    status = F.when(F.col("loan_id") % 3 == 0, "").when(F.col("loan_id") % 3 == 1, F.col("status"))
+    loans = spark.createDataFrame(loans.withColumn("status", status).collect(), SCHEMAS["loans"])
+    out = str(tmp_path / "snapshot")
+    snapshot.write_snapshot(spark, {"loans": loans}, out)
+    back = snapshot.read_snapshot_table(spark, out, "loans")
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, loans.collect()))
+    assert {"", None} < {r.status for r in back.collect()}
+    assert back.where("status = ''").count() == loans.where("status = ''").count() > 0
+
+
 def test_snapshot_never_overwrites(spark):
     folder = scale_dir("sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="snap-"), "snapshot")
