@@ -178,6 +178,9 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
     ``n`` counts the string in the training texts and may be 0. Weights are summed up from the
     longest contexts to the empty one, then predictions are mixed from there on down. A context that
     never occurred in training leaves the prediction to the longest one that did.
+
+    All joins sort and merge: the tables compress so well that Spark would take them for small ones
+    and gather them on the driver.
     """
     full = _bits(strings).groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
     levels = [stored(_weighed(full.withColumn("longer", F.lit(None).cast("double"))), "context-weights")]
@@ -193,7 +196,9 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
         if mixed is None:
             above = level.withColumns({"sure": F.lit(0.0), "open": F.lit(1.0), "last": F.lit(0.5)})
         else:
-            above = level.withColumn("shorter", _shorter(F.col("node"))).join(mixed.withColumnRenamed("node", "shorter"), "shorter")
+            above = level.withColumn("shorter", _shorter(F.col("node"))).join(
+                mixed.withColumnRenamed("node", "shorter").hint("merge"), "shorter"
+            )
         mixed = above.select(
             "node",
             F.when(seen, F.col("sure") + F.col("open") * F.col("weight") * estimate).otherwise(F.col("sure")).alias("sure"),
@@ -202,7 +207,7 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
         )
     one = mixed.select("node", (F.col("sure") + F.col("open") * F.col("last")).alias("p"))
     likely = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return _bits(strings.select("code")).join(one, "node").groupBy("code").agg(F.sum(likely).alias("log10_p"))
+    return _bits(strings.select("code")).join(one.hint("merge"), "node").groupBy("code").agg(F.sum(likely).alias("log10_p"))
 
 
 class WordCounts(dict):
@@ -275,8 +280,8 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     strings = stored(asked.where("code is not null").groupBy("code").agg(total), "string-counts")
     likely = mixtures(strings)
 
-    likelihoods = asked.where("code is not null").select("chunk", "code").join(likely, "code")
-    counts = asked.where("word is not null").select("chunk", "word").join(words.where("n <> 1"), "word")
+    likelihoods = asked.where("code is not null").select("chunk", "code").join(likely.hint("merge"), "code")
+    counts = asked.where("word is not null").select("chunk", "word").join(words.where("n <> 1").hint("merge"), "word")
     answers = likelihoods.withColumn("log10_p", F.col("log10_p").cast("float")).unionByName(counts, allowMissingColumns=True)
     score = _scorer(train_docs, n_words + train_docs, vocabulary + (train_docs > 0))
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.llm import likelihood, tables
 from shelfline.llm.likelihood import DEPTH, END, byte_strings, mixtures, score_likelihood
 
 # Made-up words and texts.
@@ -124,3 +125,17 @@ def test_without_training_or_documents(spark):
     assert rows[1]["score"] == pytest.approx(-24 * math.log10(2)) and rows[None]["score"] == pytest.approx(-8 * math.log10(2))
     assert rows[1]["base_score"] == 0 and rows[1]["n_known"] == 0
     assert score_likelihood(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_tables_that_grow_with_the_corpus_are_not_gathered_on_the_driver(spark, monkeypatch):
+    plans, store = [], tables.stored
+
+    def stored(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, job)
+
+    monkeypatch.setattr(likelihood, "stored", stored)
+    monkeypatch.setattr(tables, "stored", stored)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(20))), "doc_id long, text string")
+    assert score_likelihood(docs, F.col("doc_id") % 3 != 0).count() == docs.count()
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
