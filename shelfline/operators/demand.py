@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from shelfline.functions.columns import status_is, utc_date
 # The largest accounts are compared by the bits of a number, so at most 2^10 kinds of title arise.
 LARGE_ACCOUNTS = 10
 TITLES_OF_LARGE_ACCOUNT = 1000
+# Pairs of titles, counted per borrower, that one task should compare, and that it holds at once.
+PAIRS_IN_TASK = 20_000_000
+PAIRS_AT_ONCE = 2_000_000
 
 
 def copy_demand(t: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
@@ -42,65 +48,111 @@ def copy_demand(t: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     )
 
 
+SHARED = "book_id long, other_book_id long, shared long"
+
+
+def most_shared(books: np.ndarray, members: np.ndarray, bits: np.ndarray, one: np.ndarray, other: np.ndarray, k: int, at_once: int):
+    """For each title in the rows ``one``, the ``k`` titles in the rows ``other`` that share most borrowers.
+
+    Yields ``book_id, other_book_id, shared`` arrays. ``one`` and ``other`` select rows of the first three
+    arrays; common ``bits`` are added to the common members.
+    """
+    ids, first, title = np.unique(books, return_index=True, return_inverse=True)
+    bits_of, member = bits[first], np.unique(members, return_inverse=True)[1]
+    one, other = np.flatnonzero(one), np.flatnonzero(other)
+    one, other = one[np.argsort(title[one], kind="stable")], other[np.argsort(member[other], kind="stable")]
+    sizes = np.bincount(member[other], minlength=member.max() + 1)
+    starts, partners = np.cumsum(sizes) - sizes, title[other]
+
+    # Titles are taken some at a time, each with all of its borrowers.
+    new_title = np.flatnonzero(np.diff(title[one], prepend=-1))
+    pairs_before = np.append(0, np.cumsum(sizes[member[one]]))
+    begin = 0
+    while begin < len(new_title):
+        end = max(begin + 1, np.searchsorted(pairs_before[new_title], pairs_before[new_title[begin]] + at_once))
+        rows = one[new_title[begin] : new_title[end] if end < len(new_title) else len(one)]
+        begin = end
+        n = sizes[member[rows]]
+        places = np.arange(n.sum()) + np.repeat(starts[member[rows]] - np.cumsum(n) + n, n)
+        pairs = np.sort(np.repeat(title[rows] * len(ids), n) + partners[places])
+        at = np.flatnonzero(np.diff(pairs, prepend=-1))
+        a, b = np.divmod(pairs[at], len(ids))
+        shared = np.diff(at, append=len(pairs)) + np.bitwise_count(bits_of[a] & bits_of[b])
+        a, b, shared = (x[a != b] for x in (a, b, shared))
+        best = np.lexsort((b, -shared, a))
+        a, b, shared = a[best], b[best], shared[best]
+        top = np.arange(len(a)) - np.searchsorted(a, a) < k
+        yield ids[a[top]], ids[b[top]], shared[top]
+
+
 def also_borrowed(
     loans: DataFrame,
     keep: Callable[[DataFrame, str], DataFrame],
     k: int = 10,
     min_shared: int = 2,
     large_account: int = TITLES_OF_LARGE_ACCOUNT,
+    pairs_in_task: int = PAIRS_IN_TASK,
 ) -> DataFrame:
     """For every title, the ``k`` others that share most of its borrowers, at least ``min_shared``.
 
-    Pairs of titles are counted borrower by borrower. An account that borrowed nearly everything would
-    alone form nearly all pairs, so the largest accounts with more than ``large_account`` titles are
-    left out there. Each title carries them as bits instead, and a pair's common bits are added to its
-    count. Titles that share only such accounts are ranked per set of bits: as all titles of a set
+    Titles are dealt into blocks, and each pair of blocks is compared in one task, which gets the
+    loans of both and returns the best ``k`` for each title. So pairs of titles, of which there are far
+    more than loans, are never shuffled. An account that borrowed nearly everything would alone form
+    nearly all pairs, so the largest accounts with more than ``large_account`` titles are left out
+    there. Each title carries them as bits instead, and a pair's common bits are added to its count.
+    Titles that share only such accounts are ranked per set of bits: as all titles of a set
     share equally much with any other title, the ``k + 1`` smallest ids of each set suffice.
     ``keep(df, name)`` stores frames that are read several times.
     """
     borrowed = keep(loans.select("member_id", "book_id").dropna().distinct(), "borrowed")
-    sizes = borrowed.groupBy("member_id").count().where(F.col("count") > large_account)
-    large = [r.member_id for r in sizes.orderBy(F.desc("count"), "member_id").limit(LARGE_ACCOUNTS).collect()]
+    sizes = borrowed.groupBy("member_id").count()
+    large = [r.member_id for r in sizes.where(F.col("count") > large_account).orderBy(F.desc("count"), "member_id").limit(LARGE_ACCOUNTS).collect()]
     bit = F.lit(0)
     for i, member in enumerate(large):
         bit = F.when(F.col("member_id") == member, 1 << i).otherwise(bit)
     titles = keep(borrowed.groupBy("book_id").agg(F.bit_or(bit).alias("bits")), "titles")
 
-    left = borrowed.where(~F.col("member_id").isin(large)).join(titles, "book_id")
-    right = left.select("member_id", F.col("book_id").alias("other_id"), F.col("bits").alias("other_bits"))
-    together = left.join(right, "member_id").where("book_id < other_id").groupBy("book_id", "bits", "other_id", "other_bits").agg(F.count("*").alias("shared"))
-    pairs = together.unionByName(_sharing_large_accounts(titles, k).withColumn("shared", F.lit(0).cast("long")))
-    counted = pairs.groupBy("book_id", "other_id").agg(
-        (F.sum("shared") + F.bit_count(F.first("bits").bitwiseAND(F.first("other_bits")))).alias("shared")
-    )
-    both_ways = F.array(
-        F.struct(F.col("book_id"), F.col("other_id").alias("other_book_id")),
-        F.struct(F.col("other_id").alias("book_id"), F.col("book_id").alias("other_book_id")),
-    )
-    ranked = counted.where(F.col("shared") >= min_shared).select("shared", F.inline(both_ways)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("shared"), "other_book_id"))
+    others = ~F.col("member_id").isin(large)
+    pairs = sizes.where(others).agg(F.sum(F.col("count").cast("double") * F.col("count")) / 2).first()[0] or 0
+    n_blocks = math.ceil(math.sqrt(2 * pairs / pairs_in_task)) or 1
+    block = F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int").alias("block")
+    listed = keep(borrowed.where(others).join(titles, "book_id").select("member_id", "book_id", "bits", block), "listed")
+    # A loan goes only where its member has other titles.
+    met = listed.groupBy("member_id").agg(F.collect_set("block").alias("met"))
+    dealt = listed.join(met, "member_id").select("*", F.explode("met").alias("other")).select(
+        "member_id", "book_id", "bits", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        books, members, bits, block = (rows.column(c).to_numpy() for c in ("book_id", "member_id", "bits", "block"))
+        low, high = block == rows.column("low")[0].as_py(), block == rows.column("high")[0].as_py()
+        found = []
+        for one, other in ((low, high), (high, low))[: 1 if low.all() else 2]:
+            for best in most_shared(books, members, bits, one, other, k, PAIRS_AT_ONCE):
+                enough = best[2] >= min_shared
+                found.append(pa.table([pa.array(column[enough], pa.int64()) for column in best], ["book_id", "other_book_id", "shared"]))
+        return pa.concat_tables(found)
+
+    # A pair may come with its large accounts only too; its full count is the larger one.
+    found = dealt.groupBy("low", "high").applyInArrow(compare, SHARED).unionByName(_sharing_large_accounts(titles, k))
+    counted = found.repartition("book_id").groupBy("book_id", "other_book_id").agg(F.max("shared").alias("shared"))
+    rank = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("shared"), "other_book_id"))
+    ranked = counted.where(F.col("shared") >= min_shared).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("book_id", "rank", "other_book_id", "shared")
 
 
 def _sharing_large_accounts(titles: DataFrame, k: int) -> DataFrame:
-    """For each title, the ``k + 1`` titles that share most large accounts with it, as pairs of ascending ids."""
+    """For each title, the ``k + 1`` titles that share most large accounts with it, and how many."""
     marked = titles.where("bits > 0")
     smallest = marked.withColumn("place", F.row_number().over(Window.partitionBy("bits").orderBy("book_id"))).where(F.col("place") <= k + 1)
     each_bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(LARGE_ACCOUNTS - 1)), lambda i: F.getbit("bits", i) == 1)).alias("bit")
     sets = marked.select("bits").distinct().select("bits", each_bit)
-    others = smallest.select(F.col("book_id").alias("other_id"), F.col("bits").alias("other_bits"), each_bit)
-    common = sets.join(others, "bit").groupBy("bits", "other_bits", "other_id").agg(F.count("*").alias("n"))
-    best = common.withColumn("place", F.row_number().over(Window.partitionBy("bits").orderBy(F.desc("n"), "other_id"))).where(F.col("place") <= k + 1)
+    others = smallest.select(F.col("book_id").alias("other_book_id"), each_bit)
+    common = sets.join(others, "bit").groupBy("bits", "other_book_id").agg(F.count("*").alias("shared"))
+    by_count = Window.partitionBy("bits").orderBy(F.desc("shared"), "other_book_id")
+    best = common.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= k + 1).drop("place")
     # At most 2^LARGE_ACCOUNTS sets with k + 1 titles each, whatever the size of the library.
-    found = marked.join(F.broadcast(best.select("bits", "other_bits", "other_id")), "bits").where("book_id <> other_id")
-    in_order = F.col("book_id") < F.col("other_id")
-    return found.select(
-        F.least("book_id", "other_id").alias("book_id"),
-        F.when(in_order, F.col("bits")).otherwise(F.col("other_bits")).alias("bits"),
-        F.greatest("book_id", "other_id").alias("other_id"),
-        F.when(in_order, F.col("other_bits")).otherwise(F.col("bits")).alias("other_bits"),
-    )
+    return marked.join(F.broadcast(best), "bits").where("book_id <> other_book_id").select("book_id", "other_book_id", "shared")
 
 
 def reservation_pickups(routed: DataFrame, pickups: DataFrame, as_of: dt.date, hold_days: int = 7) -> DataFrame:

@@ -44,6 +44,50 @@ def test_large_accounts_count_like_others(spark, large_account, min_shared):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def shuffled_rows(df):
+    """The most rows that one exchange of the plan wrote when ``df`` was collected."""
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.metrics().contains("shuffleRecordsWritten"):
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [children.apply(i) for i in range(children.size())]
+    return most
+
+
+def test_pairs_of_titles_are_not_shuffled(spark):
+    """30 members with 200 titles each have 597,000 pairs of them; they are counted in blocks of titles."""
+    borrowed = {(m, (m * m + b * (m % 4 + 1)) % 1000) for m in range(30) for b in range(200)}
+    shared = Counter()
+    for m in range(30):
+        shared.update(combinations(sorted(b for n, b in borrowed if n == m), 2))
+    others = defaultdict(list)
+    for (a, b), n in shared.items():
+        if n >= 2:
+            others[a].append((-n, b))
+            others[b].append((-n, a))
+    expected = {(a, i + 1, b, -n) for a, found in others.items() for i, (n, b) in enumerate(sorted(found)[:3])}
+    found = demand.also_borrowed(spark.createDataFrame(list(borrowed), "member_id long, book_id long"), lambda df, name: df.persist(), 3)
+    assert set(map(tuple, found.collect())) == expected
+    assert 0 < shuffled_rows(found) < 50_000
+
+
+@pytest.mark.parametrize("pairs_in_task", [50, 1000])
+def test_blocks_of_titles_do_not_change_the_result(spark, pairs_in_task, monkeypatch):
+    monkeypatch.setattr(demand, "PAIRS_AT_ONCE", 40)
+    loans = spark.createDataFrame([(m, b) for m in range(20) for b in range(60) if (m * 7 + b * b) % 23 <= m], "member_id long, book_id long")
+    in_one, in_many = (
+        sorted(map(tuple, demand.also_borrowed(loans, lambda df, name: df.persist(), 4, 1, 20, n).collect())) for n in (10**6, pairs_in_task)
+    )
+    assert in_one == in_many != []
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_pickups_equal_a_replay(spark, scale):
     t = Tables.from_folder(spark, scale_dir(scale))
