Send lists of titles between blocks in also_borrowed

Symptom: also_borrowed shuffled four times the size of the loans table: 163 MB for 0.04 GB.
Evidence: every loan was sent once per block of titles its member had met (73 MB), and before that was joined with all titles to carry the marks of large accounts, and shuffled again to find the blocks of its member.
Fix: a member's titles travel as one list per block, marks travel once per title of a large account, and account sizes are counted once.
Effect: at 1 GB of input CPU 1711 -> 1489 s, shuffle 3.63 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.50 GB, longest task 45 -> 59 s, peak JVM execution memory of a task 1544 -> 1544 MB; at 6 GB of input CPU 13069 -> 8434 s, shuffle 45.87 -> 27.82 GB, spill 13.18 -> 1.50 GB, read 4.43 -> 2.99 GB, longest task 158 -> 92 s, peak JVM execution memory of a task 1845 -> 1376 MB; with hot keys, at 1 GB of input CPU 1470 -> 1142 s, shuffle 3.02 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.45 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 1711 -> 1711 MB.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,33 +52,32 @@ def copy_demand(t: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
 SHARED = "book_id long, other_book_id long, shared long"
 
 
-def most_shared(books: np.ndarray, members: np.ndarray, bits: np.ndarray, one: np.ndarray, other: np.ndarray, k: int, at_once: int):
-    """For each title in the rows ``one``, the ``k`` titles in the rows ``other`` that share most borrowers.
+def most_shared(ids: np.ndarray, bits: np.ndarray, one: tuple, other: tuple, k: int, at_once: int):
+    """For each title in ``one``, the ``k`` titles in ``other`` that share most borrowers.
 
-    Yields ``book_id, other_book_id, shared`` arrays. ``one`` and ``other`` select rows of the first three
-    arrays; common ``bits`` are added to the common members.
+    Yields ``book_id, other_book_id, shared`` arrays. ``one`` and ``other`` each hold the titles of all
+    borrowers, one borrower after the other, as places in ``ids``, and how many each borrower has.
+    Common ``bits`` of two titles are added to their common borrowers.
     """
-    ids, first, title = np.unique(books, return_index=True, return_inverse=True)
-    bits_of, member = bits[first], np.unique(members, return_inverse=True)[1]
-    one, other = np.flatnonzero(one), np.flatnonzero(other)
-    one, other = one[np.argsort(title[one], kind="stable")], other[np.argsort(member[other], kind="stable")]
-    sizes = np.bincount(member[other], minlength=member.max() + 1)
-    starts, partners = np.cumsum(sizes) - sizes, title[other]
+    (title, n_titles), (partners, sizes) = one, other
+    in_order = np.argsort(title, kind="stable")
+    title, borrower = title[in_order], np.repeat(np.arange(len(n_titles)), n_titles)[in_order]
+    starts = np.cumsum(sizes) - sizes
 
     # Titles are taken some at a time, each with all of its borrowers.
-    new_title = np.flatnonzero(np.diff(title[one], prepend=-1))
-    pairs_before = np.append(0, np.cumsum(sizes[member[one]]))
+    new_title = np.flatnonzero(np.diff(title, prepend=-1))
+    pairs_before = np.append(0, np.cumsum(sizes[borrower]))
     begin = 0
     while begin < len(new_title):
         end = max(begin + 1, np.searchsorted(pairs_before[new_title], pairs_before[new_title[begin]] + at_once))
-        rows = one[new_title[begin] : new_title[end] if end < len(new_title) else len(one)]
+        rows = slice(new_title[begin], new_title[end] if end < len(new_title) else len(title))
         begin = end
-        n = sizes[member[rows]]
-        places = np.arange(n.sum()) + np.repeat(starts[member[rows]] - np.cumsum(n) + n, n)
+        n = sizes[borrower[rows]]
+        places = np.arange(n.sum()) + np.repeat(starts[borrower[rows]] - np.cumsum(n) + n, n)
         pairs = np.sort(np.repeat(title[rows] * len(ids), n) + partners[places])
         at = np.flatnonzero(np.diff(pairs, prepend=-1))
         a, b = np.divmod(pairs[at], len(ids))
-        shared = np.diff(at, append=len(pairs)) + np.bitwise_count(bits_of[a] & bits_of[b])
+        shared = np.diff(at, append=len(pairs)) + np.bitwise_count(bits[a] & bits[b])
         a, b, shared = (x[a != b] for x in (a, b, shared))
         best = np.lexsort((b, -shared, a))
         a, b, shared = a[best], b[best], shared[best]
@@ -96,63 +96,77 @@ def also_borrowed(
     """For every title, the ``k`` others that share most of its borrowers, at least ``min_shared``.
 
     Titles are dealt into blocks, and each pair of blocks is compared in one task, which gets the
-    loans of both and returns the best ``k`` for each title. So pairs of titles, of which there are far
-    more than loans, are never shuffled. An account that borrowed nearly everything would alone form
-    nearly all pairs, so the largest accounts with more than ``large_account`` titles are left out
-    there. Each title carries them as bits instead, and a pair's common bits are added to its count.
+    titles that each member borrowed from both and returns the best ``k`` for each title. So pairs of
+    titles, of which there are far more than loans, are never shuffled. An account that borrowed nearly
+    everything would alone form nearly all pairs, so the largest accounts with more than
+    ``large_account`` titles are left out there. Their titles carry them as bits instead, and a pair's
+    common bits are added to its count.
     Titles that share only such accounts are ranked per set of bits: as all titles of a set
     share equally much with any other title, the ``k + 1`` smallest ids of each set suffice.
     ``keep(df, name)`` stores frames that are read several times.
     """
     borrowed = keep(loans.select("member_id", "book_id").dropna().distinct(), "borrowed")
-    sizes = borrowed.groupBy("member_id").count()
+    sizes = keep(borrowed.groupBy("member_id").count(), "sizes")
     large = [r.member_id for r in sizes.where(F.col("count") > large_account).orderBy(F.desc("count"), "member_id").limit(LARGE_ACCOUNTS).collect()]
     bit = F.lit(0)
     for i, member in enumerate(large):
         bit = F.when(F.col("member_id") == member, 1 << i).otherwise(bit)
-    titles = keep(borrowed.groupBy("book_id").agg(F.bit_or(bit).alias("bits")), "titles")
+    in_large = F.col("member_id").isin(large)
+    marked = keep(borrowed.where(in_large).groupBy("book_id").agg(F.bit_or(bit).alias("bits")), "marked")
 
-    others = ~F.col("member_id").isin(large)
-    pairs = sizes.where(others).agg(F.sum(F.col("count").cast("double") * F.col("count")) / 2).first()[0] or 0
+    pairs = sizes.where(~in_large).agg(F.sum(F.col("count").cast("double") * F.col("count")) / 2).first()[0] or 0
     n_blocks = math.ceil(math.sqrt(2 * pairs / pairs_in_task)) or 1
-    block = F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int").alias("block")
-    listed = keep(borrowed.where(others).join(titles, "book_id").select("member_id", "book_id", "bits", block), "listed")
-    # A loan goes only where its member has other titles.
-    met = listed.groupBy("member_id").agg(F.collect_set("block").alias("met"))
-    dealt = listed.join(met, "member_id").select("*", F.explode("met").alias("other")).select(
-        "member_id", "book_id", "bits", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    block = F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int")
+    # A member's titles travel as one list per block, and only to blocks where the member has other titles.
+    in_block = borrowed.where(~in_large).repartition("member_id").groupBy("member_id", block.alias("block")).agg(F.collect_list("book_id").alias("titles"))
+    lists = in_block.groupBy("member_id").agg(F.collect_list(F.struct("block", "titles")).alias("lists"))
+    met = lists.select("lists", F.explode("lists").alias("one")).select("one", F.explode("lists").alias("two"))
+    apart = F.col("one.block") < F.col("two.block")
+    dealt = met.where(apart | ((F.col("one.block") == F.col("two.block")) & (F.size("one.titles") > 1))).select(
+        F.col("one.block").alias("low"), F.col("two.block").alias("high"), "one.titles", F.when(apart, F.col("two.titles")).alias("others")
+    )
+    each = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
+    marks = marked.select("book_id", "bits", block.alias("block"), each).select(
+        "book_id", "bits", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
 
-    def compare(rows: pa.Table) -> pa.Table:
-        books, members, bits, block = (rows.column(c).to_numpy() for c in ("book_id", "member_id", "bits", "block"))
-        low, high = block == rows.column("low")[0].as_py(), block == rows.column("high")[0].as_py()
-        found = []
-        for one, other in ((low, high), (high, low))[: 1 if low.all() else 2]:
-            for best in most_shared(books, members, bits, one, other, k, PAIRS_AT_ONCE):
+    def compare(borrowers: pa.Table, marks: pa.Table) -> pa.Table:
+        found = [pa.table([pa.array([], pa.int64())] * 3, ["book_id", "other_book_id", "shared"])]
+        if not borrowers.num_rows:
+            return found[0]
+        one_block = borrowers.column("low")[0] == borrowers.column("high")[0]
+        titles = [borrowers.column(c) for c in ("titles", "others")[: 1 if one_block else 2]]
+        sizes = [pc.list_value_length(c).to_numpy() for c in titles]
+        ids, places = np.unique(np.concatenate([pc.list_flatten(c).to_numpy() for c in titles]), return_inverse=True)
+        sides = [*zip(np.split(places, [sizes[0].sum()]), sizes)]
+        bits = np.zeros(len(ids), np.int64)
+        _, at, mark = np.intersect1d(ids, marks.column("book_id").to_numpy(), return_indices=True)
+        bits[at] = marks.column("bits").to_numpy()[mark]
+        for one, other in [(sides[0], sides[-1]), (sides[-1], sides[0])][: len(sides)]:
+            for best in most_shared(ids, bits, one, other, k, PAIRS_AT_ONCE):
                 enough = best[2] >= min_shared
-                found.append(pa.table([pa.array(column[enough], pa.int64()) for column in best], ["book_id", "other_book_id", "shared"]))
+                found.append(pa.table([pa.array(column[enough], pa.int64()) for column in best], found[0].column_names))
         return pa.concat_tables(found)
 
     # A pair may come with its large accounts only too; its full count is the larger one.
-    found = dealt.groupBy("low", "high").applyInArrow(compare, SHARED).unionByName(_sharing_large_accounts(titles, k))
+    compared = dealt.groupBy("low", "high").cogroup(marks.groupBy("low", "high")).applyInArrow(compare, SHARED)
+    found = compared.unionByName(_sharing_large_accounts(marked, k))
     counted = found.repartition("book_id").groupBy("book_id", "other_book_id").agg(F.max("shared").alias("shared"))
     rank = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("shared"), "other_book_id"))
     ranked = counted.where(F.col("shared") >= min_shared).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("book_id", "rank", "other_book_id", "shared")
 
 
-def _sharing_large_accounts(titles: DataFrame, k: int) -> DataFrame:
+def _sharing_large_accounts(marked: DataFrame, k: int) -> DataFrame:
     """For each title, the ``k + 1`` titles that share most large accounts with it, and how many."""
-    marked = titles.where("bits > 0")
     smallest = marked.withColumn("place", F.row_number().over(Window.partitionBy("bits").orderBy("book_id"))).where(F.col("place") <= k + 1)
-    each_bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(LARGE_ACCOUNTS - 1)), lambda i: F.getbit("bits", i) == 1)).alias("bit")
-    sets = marked.select("bits").distinct().select("bits", each_bit)
-    others = smallest.select(F.col("book_id").alias("other_book_id"), each_bit)
-    common = sets.join(others, "bit").groupBy("bits", "other_book_id").agg(F.count("*").alias("shared"))
-    by_count = Window.partitionBy("bits").orderBy(F.desc("shared"), "other_book_id")
-    best = common.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= k + 1).drop("place")
+    others = smallest.select(F.col("book_id").alias("other_book_id"), F.col("bits").alias("other_bits"))
+    shared = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).cast("long")
     # At most 2^LARGE_ACCOUNTS sets with k + 1 titles each, whatever the size of the library.
-    return marked.join(F.broadcast(best), "bits").where("book_id <> other_book_id").select("book_id", "other_book_id", "shared")
+    common = marked.select("bits").distinct().join(F.broadcast(others), F.col("bits").bitwiseAND(F.col("other_bits")) != 0)
+    by_count = Window.partitionBy("bits").orderBy(F.desc("shared"), "other_book_id")
+    best = common.select("bits", "other_book_id", shared.alias("shared")).withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= k + 1)
+    return marked.join(F.broadcast(best.drop("place")), "bits").where("book_id <> other_book_id").select("book_id", "other_book_id", "shared")
 
 
 def reservation_pickups(routed: DataFrame, pickups: DataFrame, as_of: dt.date, hold_days: int = 7) -> DataFrame:

@@ -88,6 +88,22 @@ def test_blocks_of_titles_do_not_change_the_result(spark, pairs_in_task, monkeyp
     assert in_one == in_many != []
 
 
+def test_loans_are_not_repeated_for_each_pair_of_blocks(spark):
+    """Members borrowed from all of the many blocks, yet no step of the comparison shuffles more rows than there are loans."""
+    borrowed = {(m, (m * m + b * (m % 4 + 1)) % 500) for m in range(60) for b in range(200)}
+    loans = spark.createDataFrame(list(borrowed), "member_id long, book_id long")
+    found = demand.also_borrowed(loans, lambda df, name: df.persist(), 1, pairs_in_task=100_000)
+    assert len(found.collect()) == len({b for _, b in borrowed})
+    assert 0 < shuffled_rows(found) <= len(borrowed)
+
+
+@pytest.mark.parametrize("members", [0, 3])
+def test_no_loans_but_those_of_large_accounts(spark, members):
+    loans = spark.createDataFrame([(m, b) for m in range(members) for b in range(m, 5)] + [(None, 1), (3, None)], "member_id long, book_id long")
+    found = demand.also_borrowed(loans, lambda df, name: df.persist(), 1, large_account=0).collect()
+    assert sorted(map(tuple, found)) == ([(1, 1, 2, 2), (2, 1, 3, 3), (3, 1, 2, 3), (4, 1, 2, 3)] if members else [])
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_pickups_equal_a_replay(spark, scale):
     t = Tables.from_folder(spark, scale_dir(scale))
