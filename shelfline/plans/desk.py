@@ -123,7 +123,8 @@ def process_desk_log(spark: SparkSession, folder: str, loan_days: int = circulat
     out = out or new_run_dir(spark, "process_desk_log")
     result = desk_log.process_desk_log(t["desk_requests"], t, lambda df, name: materialise(spark, df, f"{out}/_work/{name}"), loan_days)
     write_table(result.answers, f"{out}/answers.parquet")
+    answers = read_written(spark, f"{out}/answers.parquet")
+    write_table(desk_log.refusals(answers), f"{out}/rejected.parquet")
     for name, df in result.tables.items():
         _write(out, name, df)
-    write_table(result.refused, f"{out}/rejected.parquet")
-    return read_written(spark, f"{out}/answers.parquet")
+    return answers

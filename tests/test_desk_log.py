@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from shelfline.model import SCHEMAS
 from shelfline.operators.desk_log import process_desk_log
 from shelfline.plans import desk
+from shelfline.plans.loans import materialise
 from shelfline.sources.tables import Tables
 from tests.conftest import scale_dir
 from tests.desk_replay import replay
@@ -79,3 +81,18 @@ def test_job_writes_tables_without_orphans(spark, tmp_path):
     for name in ("loans", "fines", "reservations"):
         assert read[name].join(gone, "member_id", "left_semi").count() == 0
     assert read["rejected"].count() == answers.where("not accepted").count()
+
+
+def test_whole_loans_table_is_read_few_times(spark, tmp_path):
+    """Once for the loans that decide requests, once for those that go with a member or book, once for the new table."""
+    t = Tables.from_folder(spark, scale_dir("sf0.001"))
+    plans = []
+
+    def keep(df, name):
+        plans.append(df)
+        return materialise(spark, df, str(tmp_path / name))
+
+    result = process_desk_log(t["desk_requests"], t, keep)
+    plans += [result.answers, *result.tables.values()]
+    reads = [re.findall(r"\bRelation \[loan_id\S*due_date", df._jdf.queryExecution().optimizedPlan().toString()) for df in plans]
+    assert sum(map(len, reads)) == 3
