@@ -34,6 +34,8 @@ CHUNK_BYTES = 20_000_000
 BYTES_AT_ONCE = 700_000
 DOC_BITS = 10
 PENDING_STRINGS = 1_000_000
+# Distinct strings, with eight bits each, that a task takes.
+STRINGS_IN_TASK = 250_000
 
 
 def lowered(docs: pa.Table) -> Iterator[list[bytes]]:
@@ -179,10 +181,17 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
     longest contexts to the empty one, then predictions are mixed from there on down. A context that
     never occurred in training leaves the prediction to the longest one that did.
 
-    All joins sort and merge: the tables compress so well that Spark would take them for small ones
+    Strings are dealt by their context and split into bits only then, as all nodes of a context are
+    in the same task. All joins sort and merge: the tables compress so well that Spark would take them for small ones
     and gather them on the driver.
     """
-    full = _bits(strings).groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
+    n_tasks = strings.count() // STRINGS_IN_TASK + 1
+
+    def by_context(rows: DataFrame, string: str) -> DataFrame:
+        return rows.withColumn("context", F.shiftright(string, 8)).repartition(n_tasks, "context")
+
+    counts = _bits(by_context(strings, "code")).groupBy("context", "node")
+    full = counts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("bit")).alias("ones")).drop("context")
     levels = [stored(_weighed(full.withColumn("longer", F.lit(None).cast("double"))), "context-weights")]
     for _ in range(depth):
         shorter = levels[-1].groupBy(_shorter(F.col("node")).alias("node")).agg(
@@ -206,8 +215,16 @@ def mixtures(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
             F.when(seen, estimate).otherwise(F.col("last")).alias("last"),
         )
     one = mixed.select("node", (F.col("sure") + F.col("open") * F.col("last")).alias("p"))
-    likely = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return _bits(strings.select("code")).join(one.hint("merge"), "node").groupBy("code").agg(F.sum(likely).alias("log10_p"))
+    # A node stands for the first bits of the last byte, after a leading 1.
+    nodes = by_context(one, "node").withColumn("first_bits", F.col("node").bitwiseAND(F.lit(255)))
+    nodes = nodes.withColumn("left_bits", 9 - F.length(F.bin("first_bits")))
+    byte = F.col("code").bitwiseAND(F.lit(255)) + 256
+    on_path = F.call_function("shiftright", byte, F.col("left_bits")) == F.col("first_bits")
+    is_set = F.call_function("shiftright", byte, F.col("left_bits") - 1).bitwiseAND(F.lit(1)) == 1
+    strings = by_context(strings.select("code"), "code").alias("s")
+    bits = strings.join(nodes.hint("merge").alias("n"), (F.col("s.context") == F.col("n.context")) & on_path)
+    likely = F.log10(F.when(is_set, F.col("p")).otherwise(1 - F.col("p")))
+    return bits.groupBy("s.context", "code").agg(F.sum(likely).alias("log10_p")).drop("context")
 
 
 class WordCounts(dict):

@@ -139,3 +139,18 @@ def test_tables_that_grow_with_the_corpus_are_not_gathered_on_the_driver(spark,
     docs = spark.createDataFrame(list(enumerate(made_up_texts(20))), "doc_id long, text string")
     assert score_likelihood(docs, F.col("doc_id") % 3 != 0).count() == docs.count()
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_strings_are_dealt_before_they_are_split_into_bits(spark, monkeypatch):
+    """Each string has eight bits, so splitting it first would send eight times as many rows to other tasks."""
+    plans, store = [], tables.stored
+
+    def stored(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, job)
+
+    monkeypatch.setattr(likelihood, "stored", stored)
+    monkeypatch.setattr(tables, "stored", stored)
+    assert mixtures(spark.createDataFrame([(code, 1) for code in range(50)], "code long, n long")).count() == 50
+    split = [plan for plan in plans if "Generate" in plan]
+    assert len(split) == 1 and "Exchange" not in split[0][: split[0].index("Generate")]
